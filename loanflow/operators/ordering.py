@@ -32,20 +32,26 @@ def with_copy_tag(df: DataFrame) -> DataFrame:
 
 
 def not_first_per_key(df: DataFrame, key: str, order: str = "row_seq",
-                      out: str = "_not_first") -> DataFrame:
+                      out: str = "_not_first", copies: bool = True) -> DataFrame:
     """Mark every row that is not the first of its key in ``order``.
 
-    Null keys form one group. Among identical copies exactly one can be first.
+    Null keys form one group. With ``copies`` (identical rows may share an
+    order value) exactly one copy can be first; pass ``copies=False`` when the
+    order value is unique per row, which needs no tag.
     Returns ``df`` plus the boolean column ``out`` (and the copy tag).
     """
-    tagged = with_copy_tag(df)
-    pos = F.struct(F.col(order).alias("o"), F.col(COPY_TAG).alias("t"))
+    tagged = with_copy_tag(df) if copies else df
+
+    def position():
+        parts = [F.col(order).alias("o")]
+        if copies:
+            parts.append(F.col(COPY_TAG).alias("t"))
+        return F.struct(*parts)
+
     firsts = (tagged.groupBy(F.col(key).alias("_k"))
-              .agg(F.min(pos).alias("_first")))
+              .agg(F.min(position()).alias("_first")))
     joined = tagged.join(firsts, tagged[key].eqNullSafe(firsts["_k"]), "left")
-    return (joined.withColumn(out, F.struct(F.col(order).alias("o"), F.col(COPY_TAG).alias("t"))
-                              > F.col("_first"))
-            .drop("_k", "_first"))
+    return joined.withColumn(out, position() > F.col("_first")).drop("_k", "_first")
 
 
 def last_per_key(df: DataFrame, key: str, values: Sequence[str], order: Column,

@@ -79,26 +79,25 @@ def latest_lms_update(updates: DataFrame, date_column: str = "disbursement_date"
         .select(*src.columns)
 
 
-# Right-hand columns whose names clash with application columns.
-_LMS_SUFFIXED = ("row_seq", "updated_at", "source_file")
-
-
 def build_portfolio(cleaned: DataFrame, validated_lms: DataFrame, as_of: dt.datetime,
                     order: str = "row_seq") -> DataFrame:
     """Approved applications left-joined to their latest validated update.
 
     ``validated_lms`` must already carry a DATE ``disbursement_date`` (as
-    ``validate_lms`` returns it). Exactly one output row per approved row.
+    ``validate_lms`` returns it). Right-hand columns other than the
+    application id are appended; names that clash with application columns
+    (``row_seq``, ``updated_at``, ``source_file``) get the suffix ``_lms``.
+    Exactly one output row per approved row.
     """
     approved = cleaned.filter(F.col("status") == F.lit("approved"))
     latest = latest_lms_update(validated_lms, order=order, parse_dates=False)
     right_cols = [c for c in latest.columns if c != "application_id"]
-    renamed = latest.select(
-        F.col("application_id").alias("_lms_app_id"),
-        *[F.col(c).alias(f"{c}_lms" if c in _LMS_SUFFIXED else c) for c in right_cols])
+    clashes = set(right_cols) & set(approved.columns)
+    out_right = [f"{c}_lms" if c in clashes else c for c in right_cols]
+    renamed = latest.select(F.col("application_id").alias("_lms_app_id"),
+                            *[F.col(c).alias(o) for c, o in zip(right_cols, out_right)])
     joined = approved.join(renamed, approved["application_id"].eqNullSafe(renamed["_lms_app_id"]), "left")
     year, month = zoned_year_month(as_utc(as_of))
-    out_right = [f"{c}_lms" if c in _LMS_SUFFIXED else c for c in right_cols]
     return joined.select(
         *approved.columns, *out_right,
         delinquency_bucket("days_past_due").alias("delinquency_bucket"),
@@ -110,11 +109,11 @@ def build_portfolio(cleaned: DataFrame, validated_lms: DataFrame, as_of: dt.date
 
 
 def loan_portfolio(apps: DataFrame, updates: DataFrame, as_of: dt.datetime,
-                   order: str = "row_seq") -> DataFrame:
+                   order: str = "row_seq", copies: bool = True) -> DataFrame:
     """The full chain from raw feeds: validate both, enrich, join."""
-    validated = validate_applications(apps, order=order)
+    validated = validate_applications(apps, order=order, copies=copies)
     cleaned = cleaned_applications(validated, as_of)
-    lms = validate_lms(updates, apps, order=order)
+    lms = validate_lms(updates, apps, order=order, copies=copies)
     return build_portfolio(cleaned, lms, as_of, order=order)
 
 

@@ -46,7 +46,7 @@ def application_rules(id_duplicate: str = "_not_first") -> list:
     ]
 
 
-def validate_applications(apps: DataFrame, order: str = "row_seq") -> DataFrame:
+def validate_applications(apps: DataFrame, order: str = "row_seq", copies: bool = True) -> DataFrame:
     """Flag each application row; ``order`` is the delivery-position column.
 
     The repeated-id rule spares the first row of each id in delivery order
@@ -54,7 +54,7 @@ def validate_applications(apps: DataFrame, order: str = "row_seq") -> DataFrame:
     per-id minimum joined back, so a hot id does not land in a single task.
     """
     cols = apps.columns
-    marked = not_first_per_key(apps, "application_id", order=order)
+    marked = not_first_per_key(apps, "application_id", order=order, copies=copies)
     return marked.select(*cols, pack_flags(application_rules()).alias("data_quality_flags"))
 
 
@@ -71,7 +71,7 @@ def application_lookup(apps: DataFrame, order: str = "row_seq") -> DataFrame:
 
 
 def validate_lms(updates: DataFrame, apps: DataFrame, order: str = "row_seq",
-                 date_column: str = "disbursement_date") -> DataFrame:
+                 date_column: str = "disbursement_date", copies: bool = True) -> DataFrame:
     """Flag each servicing update against the application feed.
 
     * ``duplicate_loan_id``: not the first update of its loan id in delivery
@@ -82,10 +82,11 @@ def validate_lms(updates: DataFrame, apps: DataFrame, order: str = "row_seq",
       linked application's last delivered row; nulls never flag.
 
     The disbursement date text becomes a DATE (strict ISO, else null).
+    ``copies`` says whether identical rows may share an order value.
     """
     cols = updates.columns
     parsed = updates.withColumn(date_column, strict_iso_date(F.col(date_column)))
-    marked = not_first_per_key(parsed, "loan_id", order=order, out="_dup_loan")
+    marked = not_first_per_key(parsed, "loan_id", order=order, out="_dup_loan", copies=copies)
     lookup = application_lookup(apps, order=order)
     joined = marked.join(lookup, marked["application_id"].eqNullSafe(lookup["_app_key"]), "left")
     balance = nan_to_null(F.col("current_balance_eur"))

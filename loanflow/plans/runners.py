@@ -11,15 +11,24 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanflow.functions.flags import APPLICATION_RULES, LMS_RULES
+from loanflow.operators import models as ml
 from loanflow.operators import portfolio as pf
+from loanflow.operators import sketches as sk
+from loanflow.operators.expectations import expectation_report
+from loanflow.operators.identity import resolve_customers
 from loanflow.operators import quality as q
 from loanflow.operators.validation import validate_applications as _validate_apps
 from loanflow.operators.validation import validate_lms as _validate_lms
 from loanflow.plans import analytics as an
 from loanflow.plans import audits as au
-from loanflow.sources.tables import read_applications, read_installers, read_servicing
+from loanflow.plans.batch_job import run_quality_job
+from loanflow.session import work_dir
+from loanflow.sources.feed_csv import file_audit, parse_feed, rejected_lines
+from loanflow.sources.sinks import publish_table, read_csv, read_json_document, write_csv, write_json_document
+from loanflow.sources.tables import read_applications, read_feed_lines, read_installers, read_servicing
 
 # Instant at which portfolio reports are evaluated unless a caller passes one:
 # the first instant after the last month covered by the feeds.
@@ -227,3 +236,94 @@ def delinquency_projection(spark: SparkSession, base: str) -> DataFrame:
     return an.delinquency_projection(_updates(spark, base))
 
 
+
+
+# --- export files, outputs and publishing -------------------------------------------
+
+def application_lines_parse(spark: SparkSession, base: str) -> DataFrame:
+    return parse_feed(read_feed_lines(spark, base), "applications")
+
+
+def lms_lines_parse(spark: SparkSession, base: str) -> DataFrame:
+    return parse_feed(read_feed_lines(spark, base), "lms_updates")
+
+
+def rejected_feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    return rejected_lines(read_feed_lines(spark, base))
+
+
+def feed_file_audit(spark: SparkSession, base: str) -> DataFrame:
+    return file_audit(read_feed_lines(spark, base))
+
+
+def quality_batch_run(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF,
+                      target: str | None = None) -> DataFrame:
+    """Run the whole job on the export lines; outputs go below ``target``
+    (by default a new folder below the session's checkpoint folder)."""
+    target = target or work_dir(spark, "quality-job")
+    return run_quality_job(spark, read_feed_lines(spark, base), target, as_of)
+
+
+def portfolio_csv_export(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF,
+                         target: str | None = None) -> DataFrame:
+    """Write the portfolio as CSV and return what a CSV reader loads back."""
+    target = target or work_dir(spark, "portfolio-csv")
+    portfolio = _portfolio(spark, base, as_of)
+    write_csv(portfolio, target)
+    return read_csv(spark, target, portfolio.schema)
+
+
+def report_json_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the quality report as one JSON document and return it read back."""
+    target = target or work_dir(spark, "report-json")
+    report = q.quality_report(_validated(spark, base))
+    write_json_document(report, target)
+    return read_json_document(spark, target, report.schema)
+
+
+def portfolio_table_publish(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF,
+                            table: str = "loan_portfolio_published", root: str | None = None) -> DataFrame:
+    """Publish the portfolio as a table partitioned by disbursement month and read it back."""
+    root = root or work_dir(spark, "portfolio-table")
+    portfolio = _portfolio(spark, base, as_of).withColumn(
+        "disbursement_cohort", F.date_format("disbursement_date", "yyyy-MM"))
+    publish_table(spark, portfolio, table, root, partition_by=["disbursement_cohort"])
+    return spark.table(table).select(*portfolio.columns)
+
+
+# --- sketches, identity and models --------------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_distinct_customers(_apps(spark, base))
+
+
+def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_amount_quantiles(_apps(spark, base))
+
+
+def heavy_postal_codes(spark: SparkSession, base: str) -> DataFrame:
+    return sk.heavy_postal_codes(_apps(spark, base))
+
+
+def sampled_quality_audit(spark: SparkSession, base: str) -> DataFrame:
+    return sk.sampled_quality_audit(_validated(spark, base))
+
+
+def customer_identity_resolution(spark: SparkSession, base: str) -> DataFrame:
+    return resolve_customers(_apps(spark, base))
+
+
+def default_propensity_model(spark: SparkSession, base: str) -> DataFrame:
+    return ml.default_propensity(_apps(spark, base), _updates(spark, base))
+
+
+def application_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    return ml.anomaly_scores(_apps(spark, base))
+
+
+def installer_segments(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    return ml.installer_segments(installer_scorecard(spark, base, as_of))
+
+
+def expectation_suite_check(spark: SparkSession, base: str) -> DataFrame:
+    return expectation_report(_apps(spark, base), _updates(spark, base))
