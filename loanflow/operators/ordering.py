@@ -12,23 +12,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COPY_TAG = "_copy_tag"
+COPY_TAG = "_copy_rank"
 
 
-def with_copy_tag(df: DataFrame) -> DataFrame:
-    """Add a per-row tag that tells identical delivered copies apart.
+def with_copy_rank(df: DataFrame, order: str = "row_seq") -> DataFrame:
+    """Number identical delivered copies 1, 2, ... within each order value.
 
-    Rows repeated with the same ``row_seq`` are identical, so which copy counts
-    as first does not change any result; the tag only has to be distinct. It is
-    taken right above the input, before any shuffle, so a recomputed task
-    reproduces it.
+    Rows repeated with the same ``order`` value are identical, so which copy
+    is numbered 1 does not change any result. The window is partitioned by
+    the order value itself: its groups are the copies of one row, so no group
+    is large whatever the key skew, and the numbering does not depend on how
+    the input happens to be partitioned.
     """
     if COPY_TAG in df.columns:
         return df
-    return df.withColumn(COPY_TAG, F.monotonically_increasing_id())
+    w = Window.partitionBy(order).orderBy(order)
+    return df.withColumn(COPY_TAG, F.row_number().over(w))
 
 
 def not_first_per_key(df: DataFrame, key: str, order: str = "row_seq",
@@ -36,22 +38,18 @@ def not_first_per_key(df: DataFrame, key: str, order: str = "row_seq",
     """Mark every row that is not the first of its key in ``order``.
 
     Null keys form one group. With ``copies`` (identical rows may share an
-    order value) exactly one copy can be first; pass ``copies=False`` when the
-    order value is unique per row, which needs no tag.
-    Returns ``df`` plus the boolean column ``out`` (and the copy tag).
+    order value) exactly one copy of the first row counts as first; pass
+    ``copies=False`` when the order value is unique per row.
+    Returns ``df`` plus the boolean column ``out`` (and the copy rank).
     """
-    tagged = with_copy_tag(df) if copies else df
-
-    def position():
-        parts = [F.col(order).alias("o")]
-        if copies:
-            parts.append(F.col(COPY_TAG).alias("t"))
-        return F.struct(*parts)
-
+    tagged = with_copy_rank(df, order) if copies else df
     firsts = (tagged.groupBy(F.col(key).alias("_k"))
-              .agg(F.min(position()).alias("_first")))
+              .agg(F.min(F.col(order)).alias("_first")))
     joined = tagged.join(firsts, tagged[key].eqNullSafe(firsts["_k"]), "left")
-    return joined.withColumn(out, position() > F.col("_first")).drop("_k", "_first")
+    later = F.col(order) > F.col("_first")
+    if copies:
+        later = later | (F.col(COPY_TAG) > 1)
+    return joined.withColumn(out, later).drop("_k", "_first")
 
 
 def last_per_key(df: DataFrame, key: str, values: Sequence[str], order: Column,

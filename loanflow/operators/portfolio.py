@@ -22,6 +22,7 @@ from loanflow.functions.columns import (
     strict_iso_date,
     zoned_year_month,
 )
+from loanflow.functions.flags import rule_failed
 from loanflow.operators.ordering import last_per_key
 from loanflow.operators.validation import validate_applications, validate_lms
 
@@ -56,15 +57,19 @@ def cleaned_applications(validated: DataFrame, as_of: dt.datetime) -> DataFrame:
     })
 
 
-def latest_update_order(date_column: str = "disbursement_date", order: str = "row_seq"):
+def latest_update_order(date_column: str = "disbursement_date", order: str = "row_seq", tiebreak=None):
     """Ordering key of 'latest' updates: an undated update ranks above every
-    date, then the later date, then the later delivery position."""
+    date, then the later date, then the later delivery position, then
+    ``tiebreak`` (for identical copies)."""
     d = F.col(date_column)
-    return F.struct(d.isNull().alias("undated"), d.alias("d"), F.col(order).alias("o"))
+    parts = [d.isNull().alias("undated"), d.alias("d"), F.col(order).alias("o")]
+    if tiebreak is not None:
+        parts.append(tiebreak.alias("copy"))
+    return F.struct(*parts)
 
 
 def latest_lms_update(updates: DataFrame, date_column: str = "disbursement_date",
-                      order: str = "row_seq", parse_dates: bool = True) -> DataFrame:
+                      order: str = "row_seq", parse_dates: bool = True, tiebreak=None) -> DataFrame:
     """One update per application id (null being one id): the latest one.
 
     Latest means the greatest disbursement date with an undated update ranking
@@ -75,7 +80,7 @@ def latest_lms_update(updates: DataFrame, date_column: str = "disbursement_date"
     if parse_dates:
         src = src.withColumn(date_column, strict_iso_date(F.col(date_column)))
     values = [c for c in src.columns if c != "application_id"]
-    return last_per_key(src, "application_id", values, latest_update_order(date_column, order)) \
+    return last_per_key(src, "application_id", values, latest_update_order(date_column, order, tiebreak)) \
         .select(*src.columns)
 
 
@@ -90,7 +95,11 @@ def build_portfolio(cleaned: DataFrame, validated_lms: DataFrame, as_of: dt.date
     Exactly one output row per approved row.
     """
     approved = cleaned.filter(F.col("status") == F.lit("approved"))
-    latest = latest_lms_update(validated_lms, order=order, parse_dates=False)
+    # Identical delivered copies differ only in the repeated-loan-id flag; the
+    # copy delivered last (the flagged one) is kept, as keeping the last of a
+    # sorted list does.
+    later_copy = rule_failed("lms_quality_flags", "duplicate_loan_id")
+    latest = latest_lms_update(validated_lms, order=order, parse_dates=False, tiebreak=later_copy)
     right_cols = [c for c in latest.columns if c != "application_id"]
     clashes = set(right_cols) & set(approved.columns)
     out_right = [f"{c}_lms" if c in clashes else c for c in right_cols]

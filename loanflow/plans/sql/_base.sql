@@ -36,7 +36,7 @@ va AS (
   FROM a0
 ),
 app_last AS (
-  SELECT application_id AS _app_key, arg_max(_amt, row_seq) AS _original_amount
+  SELECT application_id AS _app_key, arg_max_null(_amt, row_seq) AS _original_amount
   FROM (SELECT application_id, row_seq,
                CASE WHEN isnan(loan_amount_eur) THEN NULL ELSE loan_amount_eur END AS _amt
         FROM loan_applications)
@@ -76,7 +76,8 @@ ca AS (
 latest AS (
   SELECT * FROM (
     SELECT vl.*, row_number() OVER (PARTITION BY application_id
-        ORDER BY (disbursement_date IS NULL) DESC, disbursement_date DESC, row_seq DESC) AS _pick
+        ORDER BY (disbursement_date IS NULL) DESC, disbursement_date DESC, row_seq DESC,
+                 (lms_quality_flags LIKE '%"duplicate_loan_id":true%') DESC) AS _pick
     FROM vl) WHERE _pick = 1
 ),
 portfolio AS (

@@ -1,5 +1,5 @@
 -- Approved ids without updates, updates for unapproved or unknown ids.
-WITH a AS (SELECT application_id, arg_max(status = 'approved', row_seq) AS ok
+WITH a AS (SELECT application_id, arg_max_null(status = 'approved', row_seq) AS ok
            FROM loan_applications WHERE application_id IS NOT NULL GROUP BY 1),
 u AS (SELECT application_id, count(*) AS n FROM servicing_updates WHERE application_id IS NOT NULL GROUP BY 1)
 SELECT coalesce(a.application_id, u.application_id) AS application_id,
