@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.columns import VALID_INSTALLATION_TYPES, nan_to_null, risk_category
 
-# Numeric application fields that feed the default model.
-PROPENSITY_FEATURES = (
-    "credit_score", "log_amount", "log_income", "loan_to_income", "system_size_kwp", "loan_term_months",
-)
+# Application fields that feed the default model: the credit score (missing
+# values imputed, with an indicator) and the loan-to-income ratio. Amount,
+# income, size, term and type were tried and added only noise on held-out ids.
+PROPENSITY_FEATURES = ("credit_score", "loan_to_income")
 
 
 def propensity_examples(apps: DataFrame, updates: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def propensity_examples(apps: DataFrame, updates: DataFrame) -> DataFrame:
                   for t in VALID_INSTALLATION_TYPES}
     return joined.select("application_id", "label",
                          *[c.cast("double").alias(n) for n, c in cols.items()],
-                         *[F.coalesce(c, F.lit(0.0)).alias(n) for n, c in type_flags.items()])
+                         *[F.coalesce(c, F.lit(0.0)).alias(n) for n, c in type_flags.items()],
+                         cols["credit_score"].isNull().cast("double").alias("score_missing"))
 
 
 def default_propensity(apps: DataFrame, updates: DataFrame,
@@ -75,10 +76,9 @@ def default_propensity(apps: DataFrame, updates: DataFrame,
     test = examples.filter(held)
     numeric = list(PROPENSITY_FEATURES)
     imputed = [f"{c}_filled" for c in numeric]
-    type_cols = [f"is_{t}" for t in VALID_INSTALLATION_TYPES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
-        VectorAssembler(inputCols=imputed + type_cols, outputCol="_raw", handleInvalid="keep"),
+        VectorAssembler(inputCols=imputed + ["score_missing"], outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])

@@ -66,11 +66,15 @@ def is_blank(text: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """CSV fields of a line: split outside quotes, then unquote."""
-    raw = F.split(text, _SPLIT, -1)
-    return F.transform(raw, lambda f: F.when(
+    """CSV fields of a line: split outside quotes, then unquote.
+
+    Lines without a quote (most of them) take a plain comma split; only
+    quoted lines pay for the quote-aware pattern.
+    """
+    quoted = F.transform(F.split(text, _SPLIT, -1), lambda f: F.when(
         f.rlike('^"[\\s\\S]*"$'),
         F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"')).otherwise(f))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def null_token(field: Column) -> Column:
