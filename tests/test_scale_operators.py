@@ -117,3 +117,12 @@ def test_anomaly_scores_every_row(spark, sf0001):
     scores = anomaly_scores(apps)
     assert scores.count() == apps.count()
     assert scores.filter(F.col("anomaly_score") < 0).count() == 0
+
+
+def test_transitions_do_not_depend_on_partitioning(spark, sf0001):
+    from loanflow.plans.analytics import bucket_transitions
+    ups = read_servicing(spark, sf0001)
+    counts = [bucket_transitions(ups, partitions=n).groupBy("from_bucket", "to_bucket").count()
+              for n in (1, 4, 29)]
+    for other in counts[1:]:
+        assert counts[0].exceptAll(other).count() == 0 and other.exceptAll(counts[0]).count() == 0
