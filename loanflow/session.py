@@ -46,9 +46,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if it is missing.
 
-    ``spark.checkpoint.dir`` names it on a cluster. Without it (local runs and
-    tests) a new folder is made under the system temp folder and registered on
-    the session, so later calls and ``DataFrame.checkpoint`` agree.
+    ``spark.checkpoint.dir`` names it on a cluster. Without it, a local-mode
+    session (local runs and tests) gets a new folder under the system temp
+    folder, registered on the session so later calls and
+    ``DataFrame.checkpoint`` agree; a cluster session raises instead, since a
+    machine-local folder would not be shared by the executors.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if configured:
@@ -56,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         configured = tempfile.mkdtemp(prefix="loanflow-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
