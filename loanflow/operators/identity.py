@@ -1,11 +1,7 @@
 """Customer identity resolution: application ids linked through shared e-mails.
 
-The graph has application ids and normalised e-mails as nodes and one edge
-per row that carries both. Connected components are found by iterated
-minimum-label propagation, written as joins and grouped minimums: every
-round moves labels id -> e-mail -> id. A round ends with a reliable
-checkpoint (in the session's checkpoint folder) so the plan does not grow
-with the number of rounds, and the loop stops when no label changes.
+Every id is linked to the smallest id filed under the same normalised e-mail; the
+connected components of those links are the customers.
 """
 
 from __future__ import annotations
@@ -14,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.columns import usable_email
-from loanflow.session import checkpoint_root
+from loanflow.operators.components import connected_components
 
 
 def identity_edges(apps: DataFrame) -> DataFrame:
@@ -24,32 +20,17 @@ def identity_edges(apps: DataFrame) -> DataFrame:
             .select("application_id", email.alias("email")).distinct())
 
 
-def resolve_customers(apps: DataFrame, max_rounds: int = 100) -> DataFrame:
+def resolve_customers(apps: DataFrame) -> DataFrame:
     """One row per distinct non-null application id: customer_key, component_size.
 
     ``customer_key`` is the smallest application id of the component (code
     point order); an id without a usable e-mail is its own customer.
     """
-    spark = apps.sparkSession
-    checkpoint_root(spark)
-    edges = identity_edges(apps).checkpoint()
-    labels = (apps.filter(F.col("application_id").isNotNull())
-              .select("application_id").distinct()
-              .withColumn("label", F.col("application_id"))).checkpoint()
-    for _ in range(max_rounds):
-        by_email = (edges.join(labels, "application_id")
-                    .groupBy("email").agg(F.min("label").alias("email_label")))
-        by_id = (edges.join(by_email, "email")
-                 .groupBy("application_id").agg(F.min("email_label").alias("candidate")))
-        updated = (labels.join(by_id, "application_id", "left")
-                   .select("application_id",
-                           F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label"))).alias("label"),
-                           (F.col("candidate") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("application_id", F.col("label").alias("customer_key"), "component_size"))
+    edges = identity_edges(apps)
+    first = edges.groupBy("email").agg(F.min("application_id").alias("first_id"))
+    customers = connected_components(edges.join(first, "email").select("application_id", "first_id"))
+    ids = apps.filter(F.col("application_id").isNotNull()).select("application_id").distinct()
+    labels = (ids.join(customers.withColumnRenamed("node", "application_id"), "application_id", "left")
+              .select("application_id", F.coalesce("component", "application_id").alias("customer_key")))
+    sizes = labels.groupBy("customer_key").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "customer_key").select("application_id", "customer_key", "component_size")
