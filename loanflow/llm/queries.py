@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.llm.jaccard_join import near_duplicates
-from loanflow.session import join_path
+from loanflow.llm.packing import pack_documents
+from loanflow.llm.token_store import token_digests, write_token_store
+from loanflow.session import join_path, work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +19,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_store_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in a token-id data set, from the files written."""
+    manifest = write_token_store(table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"),
+                                 work_dir(spark, "token-store"))
+    return token_digests(manifest)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document piece in training sequences of 2048 tokens."""
+    return pack_documents(table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
