@@ -24,7 +24,7 @@ PUNCTUATION = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]
 SLAB_BYTES = 1 << 20
 
 _BYTE_MULTIPLIER = 0x9E3779B97F4A7C15 | 3
-_WORD_MULTIPLIER = 0xD6E8FEB86659FD93 | 3
+WORD_MULTIPLIER = 0xD6E8FEB86659FD93 | 3
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -116,9 +116,9 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     rows = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     begin = words.first[rows] + within
-    return rows, within, span_hashes(words.hashes, begin, begin + length, _WORD_MULTIPLIER)
+    return rows, within, span_hashes(words.hashes, begin, begin + length, WORD_MULTIPLIER)
 
 
 def sequence_hashes(words: Words) -> np.ndarray:
     """Hash of each row's whole word sequence."""
-    return span_hashes(words.hashes, words.first[:-1], words.first[1:], _WORD_MULTIPLIER)
+    return span_hashes(words.hashes, words.first[:-1], words.first[1:], WORD_MULTIPLIER)
