@@ -5,10 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanflow.llm.contamination import find_contamination
 from loanflow.llm.jaccard_join import near_duplicates
+from loanflow.llm.main_text import extract_main_text
 from loanflow.llm.packing import pack_documents
+from loanflow.llm.substrings import remove_repeats
 from loanflow.llm.token_store import token_digests, write_token_store
+from loanflow.llm.toxicity import score_toxicity
+from loanflow.llm.warc import read_archives, write_archives
 from loanflow.session import join_path, work_dir
 
 
@@ -35,3 +41,36 @@ def token_store_digests(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
     return pack_documents(table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Whether a document belongs to the third that models are tested on, never trained."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    scores = score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted", "evidence")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once repeated 20-word windows are removed."""
+    return remove_repeats(table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Record of every web page in the archives written and read back."""
+    manifest = write_archives(table(spark, folder, "pages"), work_dir(spark, "archives"))
+    return read_archives(manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a benchmark passage of ten words."""
+    found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
