@@ -11,9 +11,11 @@ from loanflow.llm.contamination import find_contamination
 from loanflow.llm.jaccard_join import near_duplicates
 from loanflow.llm.main_text import extract_main_text
 from loanflow.llm.packing import pack_documents
+from loanflow.llm.secrets import scan_secrets
 from loanflow.llm.substrings import remove_repeats
 from loanflow.llm.token_store import token_digests, write_token_store
 from loanflow.llm.toxicity import score_toxicity
+from loanflow.llm.vector_duplicates import vector_duplicates
 from loanflow.llm.warc import read_archives, write_archives
 from loanflow.session import join_path, work_dir
 
@@ -27,20 +29,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"))
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """Path of a tokenizer's vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_store_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document in a token-id data set, from the files written."""
-    manifest = write_token_store(table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"),
+    manifest = write_token_store(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"),
                                  work_dir(spark, "token-store"))
     return token_digests(manifest)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
-    return pack_documents(table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+    return pack_documents(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -74,3 +77,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in a benchmark passage of ten words."""
     found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents, without false positives."""
+    return scan_secrets(table(spark, folder, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings."""
+    return vector_duplicates(table(spark, folder, "embeddings"))

@@ -110,10 +110,10 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     return scored.where(F.col("score") >= threshold).select(*columns, "score")
 
 
-def redact(docs: DataFrame, secrets: DataFrame, mark: str = "<secret>") -> DataFrame:
+def redact(docs: DataFrame, secrets: DataFrame, mark: str = "<secret>", key: str = "doc_id") -> DataFrame:
     """``docs`` with every occurrence of the found secrets in ``text`` replaced; all rows and columns stay."""
-    own = (secrets.where("doc_id is not null").groupBy("doc_id")
+    own = (secrets.where(F.col(key).isNotNull()).groupBy(key)
            .agg(F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets")))
     text = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
-    joined = docs.join(own, "doc_id", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(text))
+    joined = docs.join(own, key, "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(text))
     return joined.select(*docs.columns)
