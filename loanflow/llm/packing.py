@@ -72,9 +72,8 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> Data
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part, rows = batch.slice(first, 1000), []
-                end = np.array([end_id], "<u4").tobytes()
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder(tokenizer).encode(part.column(1).to_pylist())):
-                    ids += end
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder(tokenizer).encode(part.column(1))):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes()
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start: start + 4 * capacity]
                         length = len(own) // 4

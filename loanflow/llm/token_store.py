@@ -43,15 +43,14 @@ def write_token_store(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         encode = encoder(tokenizer)
         width = "<u2" if encode.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
                 if out is None:
                     path = new_file(folder, TaskContext.get().partitionId(), "ids")
                     out = create(path)
-                for found in encode.encode(part.column(1).to_pylist()):
-                    tokens = np.append(np.frombuffer(found, "<u4"), np.uint32(end_id))
-                    out.write(tokens.astype(width).tobytes())
-                    lengths.append(len(tokens))
+                for found in encode.encode(part.column(1)):
+                    out.write(np.append(found, np.uint32(end_id)).astype(width).tobytes())
+                    lengths.append(len(found) + 1)
                 nulls += part.column(0).null_count
                 ids.append(part.column(0).drop_null().to_numpy())
         if out is None:
@@ -112,7 +111,7 @@ def token_digests(manifest: DataFrame) -> DataFrame:
                         rows = []
                 yield _digest_batch(rows)
 
-    return (manifest.select("path", "first_token").repartition("path")
+    return (manifest.select("path", "first_token").repartition(max(1, manifest.count()))  # a task for each file
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

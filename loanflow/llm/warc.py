@@ -157,6 +157,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                             rows, size = [], 0
                 yield batch_of(rows)
 
-    return (manifest.select("path").repartition("path").mapInArrow(
+    # a task for each file
+    return (manifest.select("path").repartition(max(1, manifest.count())).mapInArrow(
         read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long"))

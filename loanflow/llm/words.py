@@ -23,9 +23,9 @@ PUNCTUATION = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]
 #: Text bytes hashed at a time; longer single texts are taken whole.
 SLAB_BYTES = 1 << 20
 
-_BYTE_MULTIPLIER = 0x9E3779B97F4A7C15 | 3
+BYTE_MULTIPLIER = 0x9E3779B97F4A7C15 | 3
 WORD_MULTIPLIER = 0xD6E8FEB86659FD93 | 3
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -91,7 +91,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
         fold[65:91] += 32
     inside = np.ones(256, bool)
     inside[list(separators)] = False
-    inside, values = inside[fold], _BYTE_VALUES[fold]
+    inside, values = inside[fold], BYTE_VALUES[fold]
     row = 0
     while row < len(offsets) - 1:
         last = int(np.searchsorted(offsets, offsets[row] + SLAB_BYTES, "right")) - 1
@@ -105,7 +105,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
         edges = edges[member[edges] & member[edges + 1]]
         begins[edges] = ends[edges] = True
         starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
-        hashes = span_hashes(values[slab], starts, stops, _BYTE_MULTIPLIER)
+        hashes = span_hashes(values[slab], starts, stops, BYTE_MULTIPLIER)
         yield Words(slice(row, last), np.searchsorted(starts, bounds), hashes, starts, stops, slab)
         row = last
 

@@ -4,6 +4,7 @@ import zlib
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loanflow.llm.elias_fano import EliasFano
@@ -22,11 +23,11 @@ def vocabulary(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_whole_text(name):
     rng, encode = random.Random(2), Encoder(vocabulary(name))
-    parts = ["a", "B", "'s", " ", "  ", "\n", "\t", "\x1c", "\xa0", chr(0x3000), "é", "e" + chr(0x301), "ß", "Σ", "1", "23",
+    parts = ["a", "B", "'s", " ", "  ", "\n", "\t", "\x1c", "\xa0", chr(0x3000), chr(0x2003), chr(0x85), "à", "è", "é", "e" + chr(0x301), "ß", "Σ", "1", "23",
              ".", "!?", "<|endoftext|>", "中文", "\r\n", "_"]
-    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(2000)]
-    for text, ids in zip(texts, encode.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(6000)]
+    for text, ids in zip(texts, encode.encode(pa.array(texts))):
+        assert ids.tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("values", [[], [0], [5], [0, 0, 0], [3, 3, 9, 1000, 10**15], list(range(0, 90000, 7))])
