@@ -18,8 +18,8 @@ from loanflow.llm.small_world import SmallWorld
 from loanflow.operators.components import connected_components, staged
 from loanflow.session import work_dir
 
-#: Vectors of a shard, queries searched together, and those of them that are audited.
-SHARD_ROWS, BLOCK, AUDITED = 16_384, 512, 16
+#: Vectors of a shard (every vector is searched in every shard, so few large ones are best), queries searched together, and those of them that are audited.
+SHARD_ROWS, BLOCK, AUDITED = 65_536, 512, 16
 #: Nodes in the first beam, and the share of true links that audits ask for.
 BEAM, RECALL = 32, 0.99
 
