@@ -71,7 +71,7 @@ def default_propensity(apps: DataFrame, updates: DataFrame,
     Returns application_id, label and score (probability of the positive class).
     """
     examples = propensity_examples(apps, updates)
-    held = F.substring(F.col("application_id"), -1, 1).isin(*holdout_digits)
+    held = F.regexp_extract("application_id", "([0-9])[^0-9]*$", 1).isin(*holdout_digits)
     train = examples.filter(~held)
     test = examples.filter(held)
     numeric = list(PROPENSITY_FEATURES)

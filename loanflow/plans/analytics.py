@@ -30,7 +30,9 @@ from loanflow.functions.columns import (
     utc_date,
 )
 from loanflow.functions.flags import APPLICATION_RULES, any_failed
+from loanflow.operators.components import staged
 from loanflow.operators.quality import rule_failures_by
+from loanflow.session import work_dir
 
 APPROVED = "approved"
 
@@ -336,6 +338,8 @@ def bucket_transitions(updates: DataFrame, partitions: int | None = None) -> Dat
              .select("loan_id", "updated_at", "row_seq", delinquency_bucket("days_past_due").alias("bucket"))
              .repartitionByRange(n, "loan_id", "updated_at", "row_seq")
              .withColumn("_part", F.spark_partition_id()))
+    # Range bounds are sampled, so both uses below must read the same partitions.
+    snaps = staged(snaps, work_dir(updates.sparkSession, "transitions"), "snapshots")
     order = ["updated_at", "row_seq"]
     w = Window.partitionBy("_part", "loan_id").orderBy(*order)
     inside = snaps.select("_part", "loan_id", "row_seq", F.col("bucket").alias("to_bucket"),

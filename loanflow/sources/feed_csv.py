@@ -50,9 +50,9 @@ LMS_FIELDS = (
 
 FEEDS = {"applications": APPLICATION_FIELDS, "lms_updates": LMS_FIELDS}
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside quotes.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it, read from the left: commas between double
+# quotes belong to the field, and an open quote runs to the end of the line.
+_FIELD = ',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -71,8 +71,10 @@ def split_fields(text: Column) -> Column:
     Lines without a quote (most of them) take a plain comma split; only
     quoted lines pay for the quote-aware pattern.
     """
-    quoted = F.transform(F.split(text, _SPLIT, -1), lambda f: F.when(
-        f.rlike('^"[\\s\\S]*"$'),
+    open_quote = lambda f: F.pmod(F.length(f) - F.length(F.replace(f, F.lit('"'), F.lit(""))), F.lit(2)) == 1
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+    quoted = F.transform(fields, lambda f: F.when(
+        f.startswith('"') & (f.rlike('"$') | open_quote(f)),
         F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"')).otherwise(f))
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from loanflow.sources.feed_csv import file_audit, parse_feed, rejected_lines
+from loanflow.sources.feed_csv import file_audit, parse_feed, rejected_lines, split_fields
 
 HEADER = ("application_id,customer_email,installer_partner_id,installation_type,system_size_kwp,loan_amount_eur,"
           "loan_term_months,application_date,credit_score,annual_income_eur,postal_code,status")
@@ -65,3 +65,10 @@ def test_audit_agrees_with_parse(spark, sf001):
     kept = parse_feed(lines, "applications").count() + parse_feed(lines, "lms_updates").count()
     assert audit[0] == kept
     assert audit[1] == rejected_lines(lines).count()
+
+
+def test_fields_are_split_from_the_left(spark):
+    lines = {'A,"x,y': ["A", "x,y"], 'a,"b,""c""",d': ["a", 'b,"c"', "d"], ",": ["", ""], '"",x,': ["", "x", ""],
+             'a"b,c"d,e': ['a"b,c"d', "e"], '"': [""]}
+    rows = spark.createDataFrame([(k,) for k in lines], "line string")
+    assert {r.line: r.fields for r in rows.select("line", split_fields(rows.line).alias("fields")).collect()} == lines
