@@ -173,8 +173,3 @@ def half_up_quotient(num: Column, den: Column, places: int) -> Column:
     d = den.cast("decimal(20,2)")
     q = F.when(d != 0, n / d)
     return F.round(q, places).cast("double")
-
-
-def half_up_round(value: Column, places: int) -> Column:
-    """A double rounded half away from zero on its decimal value."""
-    return F.round(value.cast("decimal(38,10)"), places).cast("double")

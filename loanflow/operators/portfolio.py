@@ -23,7 +23,7 @@ from loanflow.functions.columns import (
     zoned_year_month,
 )
 from loanflow.functions.flags import rule_failed
-from loanflow.operators.ordering import last_per_key
+from loanflow.operators.ordering import join_per_key, last_per_key
 from loanflow.operators.validation import validate_applications, validate_lms
 
 
@@ -89,7 +89,7 @@ def build_portfolio(cleaned: DataFrame, validated_lms: DataFrame, as_of: dt.date
     """Approved applications left-joined to their latest validated update.
 
     ``validated_lms`` must already carry a DATE ``disbursement_date`` (as
-    ``validate_lms`` returns it). Right-hand columns other than the
+    ``validate_lms`` returns it); either side may come without its flags. Right-hand columns other than the
     application id are appended; names that clash with application columns
     (``row_seq``, ``updated_at``, ``source_file``) get the suffix ``_lms``.
     Exactly one output row per approved row.
@@ -98,14 +98,15 @@ def build_portfolio(cleaned: DataFrame, validated_lms: DataFrame, as_of: dt.date
     # Identical delivered copies differ only in the repeated-loan-id flag; the
     # copy delivered last (the flagged one) is kept, as keeping the last of a
     # sorted list does.
-    later_copy = rule_failed("lms_quality_flags", "duplicate_loan_id")
+    flagged = "lms_quality_flags" in validated_lms.columns
+    later_copy = rule_failed("lms_quality_flags", "duplicate_loan_id") if flagged else None
     latest = latest_lms_update(validated_lms, order=order, parse_dates=False, tiebreak=later_copy)
     right_cols = [c for c in latest.columns if c != "application_id"]
     clashes = set(right_cols) & set(approved.columns)
     out_right = [f"{c}_lms" if c in clashes else c for c in right_cols]
     renamed = latest.select(F.col("application_id").alias("_lms_app_id"),
                             *[F.col(c).alias(o) for c, o in zip(right_cols, out_right)])
-    joined = approved.join(renamed, approved["application_id"].eqNullSafe(renamed["_lms_app_id"]), "left")
+    joined = join_per_key(approved, renamed, "application_id", "_lms_app_id", order)
     year, month = zoned_year_month(as_utc(as_of))
     return joined.select(
         *approved.columns, *out_right,
@@ -126,6 +127,15 @@ def loan_portfolio(apps: DataFrame, updates: DataFrame, as_of: dt.datetime,
     return build_portfolio(cleaned, lms, as_of, order=order)
 
 
+def unflagged_portfolio(apps: DataFrame, updates: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The portfolio without the two flag columns, for reports that show no flags.
+
+    No rule is checked, so the only join is that of applications to their latest update.
+    """
+    dated = updates.withColumn("disbursement_date", strict_iso_date("disbursement_date"))
+    return build_portfolio(cleaned_applications(apps, as_of), dated, as_of)
+
+
 def portfolio_as_of(apps: DataFrame, updates: DataFrame, t: dt.datetime,
                     order: str = "row_seq") -> DataFrame:
     """The portfolio as it stood at instant ``t``, from the records known then.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.columns import half_up_fraction
@@ -42,47 +42,34 @@ def problematic_ids(df: DataFrame, flags: str, id_col: str) -> DataFrame:
     return df.filter(any_failed(flags)).select(id_col).distinct()
 
 
-def _health(rows: Column, problematic: Column) -> Column:
-    return half_up_fraction(rows - problematic, rows, 2, scale=100)
-
-
-def summary_metrics(df: DataFrame, flags: str, id_col: str) -> DataFrame:
-    """Rows, distinct flagged ids (null counted once) and health percentage."""
-    flagged_id = F.when(any_failed(flags), F.struct(F.col(id_col).alias("id")))
-    m = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(flagged_id).alias("problematic"))
-    return m.select(F.struct(
-        F.col("rows").alias("total_records_processed"),
-        F.col("problematic").alias("total_problematic_records"),
-        _health(F.col("rows"), F.col("problematic")).alias("overall_health_percentage"),
-    ).alias("summary_metrics"))
-
-
-def _sorted_id_list(ids: DataFrame, id_col: str, out: str) -> DataFrame:
-    """The distinct ids as one ascending array (code-point order, null first).
-
-    The distinct step runs distributed; the array itself is one value by
-    definition of the report.
-    """
-    return ids.agg(F.sort_array(F.collect_list(F.struct(F.col(id_col).alias("id")))).alias("_ids")) \
-        .select(F.transform("_ids", lambda s: s["id"]).alias(out))
-
-
 def quality_report(df: DataFrame, flags: str = "data_quality_flags", id_col: str = "application_id",
                    rules: Sequence[str] = APPLICATION_RULES,
                    ids_field: str = "problematic_application_ids") -> DataFrame:
-    """The one-row quality report: summary metrics, failures per rule, flagged ids."""
-    counts = rule_counts(df, flags, rules)
-    failures = counts.agg(F.collect_list(F.struct("issue_type", "failure_count")).alias("_f")).select(
-        F.coalesce(
-            F.array_sort("_f", lambda a, b: F.when(a["failure_count"] > b["failure_count"], -1)
-                         .when(a["failure_count"] < b["failure_count"], 1)
-                         .when(a["issue_type"] < b["issue_type"], -1)
-                         .when(a["issue_type"] > b["issue_type"], 1).otherwise(0)),
-            F.array().cast("array<struct<issue_type:string,failure_count:bigint>>"),
-        ).alias("failures_by_type"))
-    ids = _sorted_id_list(problematic_ids(df, flags, id_col), id_col, ids_field)
-    ids = ids.select(F.coalesce(F.col(ids_field), F.array().cast("array<string>")).alias(ids_field))
-    return summary_metrics(df, flags, id_col).crossJoin(failures).crossJoin(ids)
+    """The one-row quality report: summary metrics, failures per rule, flagged ids.
+
+    The metrics are rows, distinct flagged ids (null counted once) and the health
+    percentage. Rows are counted per id in one pass, and all figures come from
+    these counts. The flagged ids form one ascending array (code-point order,
+    null first), one value by definition of the report.
+    """
+    per_id = df.groupBy(F.col(id_col).alias("id")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(any_failed(flags)).alias("_flagged"),
+        *[F.count_if(rule_failed(flags, r)).alias(f"_n{i}") for i, r in enumerate(rules)])
+    whole = per_id.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.count_if("_flagged").alias("problematic"),
+        F.sort_array(F.collect_list(F.when(F.col("_flagged"), F.struct("id")))).alias("_ids"),
+        *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_n{i}") for i in range(len(rules))])
+    rows, problematic = F.col("rows"), F.col("problematic")
+    counts = F.array(*[F.struct((-F.col(f"_n{i}")).alias("n"), F.lit(r).alias("issue_type"))
+                       for i, r in enumerate(rules)])
+    failures = F.transform(F.sort_array(F.filter(counts, lambda c: c["n"] < 0)), lambda c: F.struct(
+        c["issue_type"].alias("issue_type"), (-c["n"]).alias("failure_count")))
+    return whole.select(
+        F.struct(rows.alias("total_records_processed"), problematic.alias("total_problematic_records"),
+                 half_up_fraction(rows - problematic, rows, 2, scale=100).alias("overall_health_percentage"))
+        .alias("summary_metrics"),
+        failures.alias("failures_by_type"),
+        F.transform("_ids", lambda s: s["id"]).alias(ids_field))
 
 
 def rule_failures_by(df: DataFrame, flags: str, group: Sequence[str], rules: Sequence[str],

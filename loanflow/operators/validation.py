@@ -21,7 +21,7 @@ from loanflow.functions.columns import (
     strip,
 )
 from loanflow.functions.flags import pack_flags
-from loanflow.operators.ordering import COPY_TAG, not_first_per_key
+from loanflow.operators.ordering import join_per_key, not_first_per_key
 
 
 def application_rules(id_duplicate: str = "_not_first") -> list:
@@ -88,7 +88,7 @@ def validate_lms(updates: DataFrame, apps: DataFrame, order: str = "row_seq",
     parsed = updates.withColumn(date_column, strict_iso_date(F.col(date_column)))
     marked = not_first_per_key(parsed, "loan_id", order=order, out="_dup_loan", copies=copies)
     lookup = application_lookup(apps, order=order)
-    joined = marked.join(lookup, marked["application_id"].eqNullSafe(lookup["_app_key"]), "left")
+    joined = join_per_key(marked, lookup, "application_id", "_app_key", order)
     balance = nan_to_null(F.col("current_balance_eur"))
     rules = [
         ("duplicate_loan_id", F.col("_dup_loan")),
@@ -98,4 +98,4 @@ def validate_lms(updates: DataFrame, apps: DataFrame, order: str = "row_seq",
     return joined.select(*cols, pack_flags(rules).alias("lms_quality_flags"))
 
 
-__all__ = ["validate_applications", "validate_lms", "application_lookup", "application_rules", "COPY_TAG"]
+__all__ = ["validate_applications", "validate_lms", "application_lookup", "application_rules"]

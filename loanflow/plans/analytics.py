@@ -30,9 +30,8 @@ from loanflow.functions.columns import (
     utc_date,
 )
 from loanflow.functions.flags import APPLICATION_RULES, any_failed
-from loanflow.operators.components import staged
+from loanflow.operators.ordering import with_previous
 from loanflow.operators.quality import rule_failures_by
-from loanflow.session import work_dir
 
 APPROVED = "approved"
 
@@ -322,43 +321,13 @@ def vintage_curves(updates: DataFrame) -> DataFrame:
 def bucket_transitions(updates: DataFrame, partitions: int | None = None) -> DataFrame:
     """Consecutive snapshot pairs of each loan as (from_bucket, to_bucket) rows.
 
-    Rows need a loan id and a record time; identical copies count once. A
-    window partitioned by loan id would put a colliding legacy loan id in one
-    task, so rows are range-partitioned on the full sort key (loan id, record
-    time, delivery position) instead: a hot loan id spreads over several
-    partitions. Pairs inside a partition come from a lag over (partition, loan
-    id); the first row of a partition takes its predecessor from the last row
-    of the previous non-empty partition, looked up in a table of one row per
-    partition. Copies share their sort key, so they sit next to each other in
-    one partition; a row whose predecessor has the same delivery position is a
-    copy and starts no transition.
+    Rows need a loan id and a record time; identical copies count once.
     """
-    n = partitions or int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     snaps = (updates.filter(F.col("loan_id").isNotNull() & F.col("updated_at").isNotNull())
-             .select("loan_id", "updated_at", "row_seq", delinquency_bucket("days_past_due").alias("bucket"))
-             .repartitionByRange(n, "loan_id", "updated_at", "row_seq")
-             .withColumn("_part", F.spark_partition_id()))
-    # Range bounds are sampled, so both uses below must read the same partitions.
-    snaps = staged(snaps, work_dir(updates.sparkSession, "transitions"), "snapshots")
-    order = ["updated_at", "row_seq"]
-    w = Window.partitionBy("_part", "loan_id").orderBy(*order)
-    inside = snaps.select("_part", "loan_id", "row_seq", F.col("bucket").alias("to_bucket"),
-                          F.lag("row_seq").over(w).alias("_prev_seq"),
-                          F.lag("bucket").over(w).alias("_prev_bucket"),
-                          (F.row_number().over(w) == 1).alias("_head"))
-    tails = (snaps.groupBy("_part")
-             .agg(F.max_by(F.struct("loan_id", "row_seq", "bucket"),
-                           F.struct(F.col("loan_id"), *[F.col(c) for c in order])).alias("_tail")))
-    before = tails.select(F.col("_part").alias("_next_part"),
-                          F.lag("_tail").over(Window.orderBy("_part")).alias("_prev_tail"),
-                          F.col("_part").alias("_p"))
-    heads = inside.join(F.broadcast(before), inside["_part"] == before["_p"], "left")
-    carried = F.col("_head") & (F.col("_prev_tail.loan_id") == F.col("loan_id"))
-    prev_seq = F.when(carried, F.col("_prev_tail.row_seq")).otherwise(F.col("_prev_seq"))
-    from_bucket = F.when(carried, F.col("_prev_tail.bucket")).otherwise(F.col("_prev_bucket"))
-    return (heads.select(prev_seq.alias("_ps"), "row_seq", from_bucket.alias("from_bucket"), "to_bucket")
-            .filter(F.col("_ps").isNotNull() & (F.col("_ps") != F.col("row_seq")))
-            .select("from_bucket", "to_bucket"))
+             .select("loan_id", "updated_at", "row_seq", delinquency_bucket("days_past_due").alias("bucket")))
+    pairs = with_previous(snaps, ["loan_id"], ["updated_at", "row_seq"], partitions)
+    return (pairs.filter(F.col("_previous").isNotNull())
+            .select(F.col("_previous.bucket").alias("from_bucket"), F.col("bucket").alias("to_bucket")))
 
 
 def roll_rates(updates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.columns import nan_to_null, strict_iso_date
+from loanflow.operators.ordering import join_per_key
 from loanflow.operators.validation import application_lookup
 
 
@@ -32,8 +33,8 @@ def duplicate_loan_ids(updates: DataFrame) -> DataFrame:
 
 def unlinked_updates(updates: DataFrame, apps: DataFrame) -> DataFrame:
     """Updates whose application id matches no application row (null matches null)."""
-    ids = apps.select(F.col("application_id").alias("_app_key")).distinct()
-    return (updates.join(ids, updates["application_id"].eqNullSafe(ids["_app_key"]), "left_anti")
+    ids = apps.select(F.col("application_id").alias("_app_key")).distinct().withColumn("_linked", F.lit(True))
+    return (join_per_key(updates, ids, "application_id", "_app_key", "row_seq").filter(F.col("_linked").isNull())
             .select("row_seq", "loan_id", "application_id"))
 
 
@@ -41,7 +42,7 @@ def over_balance_updates(updates: DataFrame, apps: DataFrame) -> DataFrame:
     """Updates whose balance exceeds the amount of the application's last delivered row."""
     lookup = application_lookup(apps)
     balance = nan_to_null(F.col("current_balance_eur"))
-    joined = updates.join(lookup, updates["application_id"].eqNullSafe(lookup["_app_key"]), "inner")
+    joined = join_per_key(updates, lookup, "application_id", "_app_key", "row_seq")
     return (joined.filter(balance > F.col("_original_amount"))
             .select("row_seq", "loan_id", "application_id", "current_balance_eur",
                     F.col("_original_amount").alias("original_amount_eur"),
@@ -77,30 +78,24 @@ def servicing_reconciliation(apps: DataFrame, updates: DataFrame) -> DataFrame:
             .filter(F.col("issue").isNotNull()))
 
 
-def late_rows(df: DataFrame, table_name: str, blocks: int = 64, tolerance_hours: float = 24.0) -> DataFrame:
+def late_rows(df: DataFrame, table_name: str, block_rows: int = 1_000_000, tolerance_hours: float = 24.0) -> DataFrame:
     """Rows recorded over ``tolerance_hours`` before a row delivered earlier.
 
     For each row the reference is the greatest record time among rows with a
     smaller delivery position. Instead of one running window over the whole
-    table (a single task), rows are cut into ``blocks`` ranges of delivery
-    position by approximate quantiles: a window per block gives the running
-    maximum inside the block, and a prefix maximum over the per-block maxima
-    (``blocks`` rows, a fixed bound) carries it across blocks.
+    table (a single task), rows are cut into blocks of ``block_rows`` delivery
+    positions, so blocks grow in number, not in size: a window per block gives
+    the running maximum inside the block, and a prefix maximum over the
+    per-block maxima (one row per block) carries it across blocks.
     """
-    timed = df.select("row_seq", "updated_at")
-    qs = [i / blocks for i in range(1, blocks)]
-    bounds = timed.agg(F.percentile_approx("row_seq", qs, 10_000).alias("_b"))
-    with_block = timed.crossJoin(F.broadcast(bounds)).select(
-        "row_seq", "updated_at",
-        F.size(F.filter(F.col("_b"), lambda b: b <= F.col("row_seq"))).alias("_blk"))
-    per_block = with_block.groupBy("_blk").agg(F.max("updated_at").alias("_bmax"))
+    blocks = df.select("row_seq", "updated_at", F.floor(F.col("row_seq") / block_rows).alias("_blk"))
+    per_block = blocks.groupBy("_blk").agg(F.max("updated_at").alias("_bmax"))
     prior_blocks = per_block.select(
         "_blk", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"))
     w = (Window.partitionBy("_blk").orderBy("row_seq")
          .rangeBetween(Window.unboundedPreceding, -1))
-    in_block = with_block.withColumn("_inside", F.max("updated_at").over(w))
-    joined = in_block.join(F.broadcast(prior_blocks), "_blk", "left")
+    joined = blocks.withColumn("_inside", F.max("updated_at").over(w)).join(prior_blocks, "_blk", "left")
     prior = F.greatest(F.col("_inside"), F.col("_before"))
     lateness = (F.unix_micros(prior) - F.unix_micros(F.col("updated_at"))) / F.lit(3_600_000_000)
     return (joined.filter(F.col("updated_at").isNotNull() & prior.isNotNull()

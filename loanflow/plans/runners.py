@@ -54,6 +54,10 @@ def _portfolio(spark, base, as_of):
     return pf.loan_portfolio(_apps(spark, base), _updates(spark, base), as_of)
 
 
+def _unflagged(spark, base, as_of):
+    return pf.unflagged_portfolio(_apps(spark, base), _updates(spark, base), as_of)
+
+
 # --- validation and enrichment -------------------------------------------------
 
 def validate_applications(spark: SparkSession, base: str) -> DataFrame:
@@ -175,51 +179,49 @@ def repeat_customers(spark: SparkSession, base: str) -> DataFrame:
 # --- portfolio analytics -----------------------------------------------------------
 
 def risk_watchlist(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.risk_watchlist(_portfolio(spark, base, as_of))
+    return an.risk_watchlist(pf.cleaned_applications(_apps(spark, base), as_of).filter("status = 'approved'"))
 
 
 def installer_delinquency(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.installer_delinquency(_portfolio(spark, base, as_of))
+    return an.installer_delinquency(_unflagged(spark, base, as_of))
 
 
 def installer_delinquency_by_risk(spark: SparkSession, base: str,
                                   as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.installer_delinquency_by_risk(_portfolio(spark, base, as_of))
+    return an.installer_delinquency_by_risk(_unflagged(spark, base, as_of))
 
 
 def cohort_delinquency(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.cohort_delinquency(_portfolio(spark, base, as_of))
+    return an.cohort_delinquency(_unflagged(spark, base, as_of))
 
 
 def installer_ranking(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.installer_ranking(_portfolio(spark, base, as_of))
+    return an.installer_ranking(_unflagged(spark, base, as_of))
 
 
 def portfolio_kpis(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.portfolio_kpis(_portfolio(spark, base, as_of))
+    return an.portfolio_kpis(_unflagged(spark, base, as_of))
 
 
 def loan_age_distribution(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.loan_age_distribution(_portfolio(spark, base, as_of))
+    return an.loan_age_distribution(_unflagged(spark, base, as_of))
 
 
 def risk_bucket_matrix(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.risk_bucket_matrix(_portfolio(spark, base, as_of))
+    return an.risk_bucket_matrix(_unflagged(spark, base, as_of))
 
 
 def customer_exposure(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.customer_exposure(_portfolio(spark, base, as_of))
+    return an.customer_exposure(_unflagged(spark, base, as_of))
 
 
 def state_exposure(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    return an.state_exposure(_portfolio(spark, base, as_of), read_installers(spark, base))
+    return an.state_exposure(_unflagged(spark, base, as_of), read_installers(spark, base))
 
 
 def installer_scorecard(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     validated = _validated(spark, base)
-    portfolio = pf.build_portfolio(pf.cleaned_applications(validated, as_of),
-                                   _validate_lms(_updates(spark, base), _apps(spark, base)), as_of)
-    return an.installer_scorecard(validated, portfolio, read_installers(spark, base))
+    return an.installer_scorecard(validated, _unflagged(spark, base, as_of), read_installers(spark, base))
 
 
 # --- servicing history --------------------------------------------------------------

@@ -94,7 +94,7 @@ def test_identity_matches_union_find(spark, sf0001):
 
 def test_late_rows_match_brute_force(spark, sf0001):
     apps = read_applications(spark, sf0001)
-    got = late_rows(apps, "loan_applications", blocks=5).toPandas()
+    got = late_rows(apps, "loan_applications", block_rows=100).toPandas()
     pdf = apps.select("row_seq", "updated_at").toPandas()
     expected = []
     for rs, ts in pdf.itertuples(index=False):
