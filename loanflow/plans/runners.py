@@ -24,11 +24,13 @@ from loanflow.operators.validation import validate_applications as _validate_app
 from loanflow.operators.validation import validate_lms as _validate_lms
 from loanflow.plans import analytics as an
 from loanflow.plans import audits as au
+from loanflow.plans import history as hist
 from loanflow.plans.batch_job import run_quality_job
+from loanflow.plans.partner_terms import partner_quality_contract as _partner_contract
 from loanflow.session import work_dir
 from loanflow.sources.feed_csv import file_audit, parse_feed, rejected_lines
 from loanflow.sources.sinks import publish_table, read_csv, read_json_document, write_csv, write_json_document
-from loanflow.sources.tables import read_applications, read_feed_lines, read_installers, read_servicing
+from loanflow.sources.tables import read_applications, read_feed_lines, read_installers, read_servicing, read_table
 
 # Instant at which portfolio reports are evaluated unless a caller passes one:
 # the first instant after the last month covered by the feeds.
@@ -142,6 +144,10 @@ def installer_rule_failures(spark: SparkSession, base: str) -> DataFrame:
     return an.installer_rule_failures(_validated(spark, base))
 
 
+def partner_quality_contract(spark: SparkSession, base: str) -> DataFrame:
+    return _partner_contract(_validated(spark, base), read_table(spark, base, "partner_quality_terms"))
+
+
 def quality_trend_monthly(spark: SparkSession, base: str) -> DataFrame:
     return an.quality_trend_monthly(_validated(spark, base))
 
@@ -238,6 +244,16 @@ def delinquency_projection(spark: SparkSession, base: str) -> DataFrame:
     return an.delinquency_projection(_updates(spark, base))
 
 
+def servicing_roll_forward(spark: SparkSession, base: str) -> DataFrame:
+    return hist.servicing_roll_forward(_updates(spark, base))
+
+
+def arrears_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return hist.arrears_episodes(_updates(spark, base))
+
+
+def application_history(spark: SparkSession, base: str) -> DataFrame:
+    return hist.application_history(_apps(spark, base))
 
 
 # --- export files, outputs and publishing -------------------------------------------

@@ -9,7 +9,7 @@ from loanflow.plans import runners
 from loanflow.plans.sql import available, reference_sql
 from tests.helpers import assert_same_rows
 
-TABLES = ("loan_applications", "servicing_updates", "installers", "feed_lines")
+TABLES = ("loan_applications", "servicing_updates", "installers", "feed_lines", "partner_quality_terms")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
