@@ -1,6 +1,7 @@
 """Parse raw export-file lines of both feeds as CSV, file by file.
 
-Input is a table of lines (``feed, file_name, line_no, line``). Line 1 of each
+Input is a table of lines (``feed, file_name, line_no, line``), which
+``read_export_folder`` makes from a folder of files. Line 1 of each
 file is its header and names the fields in order, so columns are bound by
 name per file: files may order their columns differently. The rules:
 
@@ -21,7 +22,7 @@ line with its file's header (one row per file).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.columns import strict_iso_date
@@ -100,6 +101,26 @@ def typed_field(field: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind}")
 
 
+def read_export_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The lines of all CSV files in ``folder`` as (feed, file_name, line_no, line).
+
+    Large files are read in blocks by several tasks. Lines are numbered within their
+    block, and the lines of a file's earlier blocks are added.
+    """
+    at = F.col("_metadata")
+    # File names come percent-encoded, but with a plain "+".
+    name = F.url_decode(F.replace(at["file_name"], F.lit("+"), F.lit("%2B")))
+    raw = (spark.read.option("lineSep", "\n").text(folder)
+           .select(name.alias("file_name"), at["file_block_start"].alias("_block"),
+                   F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")))
+    in_file = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+               .select("file_name", "_block", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)).alias("_earlier")))
+    in_block = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_at"))
+    return (raw.withColumn("_no", in_block).join(earlier, ["file_name", "_block"])
+            .select(F.lit(feed).alias("feed"), "file_name", (F.col("_earlier") + F.col("_no")).alias("line_no"), "line"))
+
+
 def annotate_lines(lines: DataFrame) -> DataFrame:
     """Lines with their fields, field count and their file's header fields.
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from loanflow.sources.feed_csv import file_audit, parse_feed, rejected_lines, split_fields
+from loanflow.sources.feed_csv import file_audit, parse_feed, read_export_folder, rejected_lines, split_fields
 
 HEADER = ("application_id,customer_email,installer_partner_id,installation_type,system_size_kwp,loan_amount_eur,"
           "loan_term_months,application_date,credit_score,annual_income_eur,postal_code,status")
@@ -72,3 +72,17 @@ def test_fields_are_split_from_the_left(spark):
              'a"b,c"d,e': ['a"b,c"d', "e"], '"': [""]}
     rows = spark.createDataFrame([(k,) for k in lines], "line string")
     assert {r.line: r.fields for r in rows.select("line", split_fields(rows.line).alias("fields")).collect()} == lines
+
+
+def test_folder_of_files_numbers_lines_across_blocks(spark, tmp_path):
+    files = {"b +%1.csv": [HEADER + "\r"] + ["", "A1,a@example.org,I\r"] * 300, "a.csv": [REORDERED, "approved,01067"], "c.csv": [HEADER]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(line + "\n" for line in lines), newline="")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = read_export_folder(spark, str(tmp_path), "applications").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.file_name, r.line_no, r.line) for r in got) == sorted(
+        (name, i, line) for name, lines in files.items() for i, line in enumerate(lines, start=1))
