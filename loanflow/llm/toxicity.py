@@ -70,9 +70,10 @@ class BlockMaxIndex:
         example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
         term = np.concatenate([v[0] for v in vectors]) if vectors else np.zeros(0, np.int64)
         weight = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0)
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        self.first = np.searchsorted(term[order], np.arange(n_terms + 1))
+        # The postings of a block lie together, ordered by term.
+        order = np.lexsort((example, term, example // BLOCK))
+        self.term, self.example, self.weight = term[order], example[order], weight[order]
+        self.first = np.searchsorted(self.example // BLOCK, np.arange(self.n_blocks + 1))
         self.largest = np.zeros((n_terms, self.n_blocks))
         np.maximum.at(self.largest, (term, example // BLOCK), weight)
 
@@ -81,15 +82,15 @@ class BlockMaxIndex:
         bounds = weights @ self.largest[terms]
         order = np.argsort(-bounds, kind="stable")
         examples, scores = np.zeros(0, np.int64), np.zeros(0)
+        asked = np.zeros(len(self.largest))
+        asked[terms] = weights
         for block in order:
             if bounds[block] <= 0 or len(scores) == k and bounds[block] < scores[-1] - 1e-12:
                 break
-            own = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                if self.largest[term, block]:
-                    low, high = self.first[term], self.first[term + 1]
-                    a, b = low + np.searchsorted(self.example[low:high], [block * BLOCK, (block + 1) * BLOCK])
-                    own[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
+            if len(scores) == k and bounds[block] < scores[-1] + 1e-13 and block * BLOCK > examples[-1]:
+                continue  # at best ties with the last of the k, which comes earlier
+            part = slice(self.first[block], self.first[block + 1])
+            own = np.bincount(self.example[part] - block * BLOCK, self.weight[part] * asked[self.term[part]], BLOCK)
             hits = np.flatnonzero(own > 0)
             examples, scores = np.append(examples, hits + block * BLOCK), np.append(scores, own[hits])
             best = np.lexsort((examples, -scores.round(12)))[:k]
