@@ -189,8 +189,10 @@ def _join_oversized(texts: DataFrame, length: int, percent: int, folder: str, pi
     """(doc_id, linked_id) from regions of any size.
 
     Every round compares all rows with one bounded block of pivots. A document needs no
-    turn as a pivot once it belongs to the largest component of its region: pairs inside
-    that component are linked already, and all others have a pivot on one side.
+    turn as a pivot while it belongs to the largest component of its region. When another
+    component becomes the largest, members of the former one wait for their turn again. In
+    the end all documents that were no pivots are in one component of their region: pairs
+    of them are linked already, and all other pairs have a pivot on one side.
     """
     def sets(batches):
         for batch in batches:
@@ -200,10 +202,10 @@ def _join_oversized(texts: DataFrame, length: int, percent: int, folder: str, pi
 
     rows = staged(texts.select("region", "doc_id", "text").mapInArrow(
         sets, "region long, doc_id long, shingles array<long>"), folder, "oversized")
-    waiting = rows.select("region", "doc_id", F.size("shingles").alias("n"))
+    waiting = rows.select("region", "doc_id", F.size("shingles").alias("n"), F.lit(False).alias("linked"))
     links, done = None, 0
     while True:
-        first = (waiting.orderBy(F.xxhash64("doc_id"), "doc_id").limit(1000)
+        first = (waiting.where(~F.col("linked")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(1000)
                  .select("doc_id", "n").toPandas())
         if first.empty:
             return links
@@ -229,14 +231,13 @@ def _join_oversized(texts: DataFrame, length: int, percent: int, folder: str, pi
                        folder, f"pivots-{done}")
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links).withColumnRenamed("node", "doc_id")
-        member = waiting.select("region", "doc_id").distinct().join(labels, "doc_id", "left")
         every = rows.select("region", "doc_id").distinct().join(labels, "doc_id")
         largest = (every.groupBy("region", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("region")
                    .agg(F.max_by("component", F.struct("size", "component")).alias("largest")))
-        open_ids = (member.join(largest, "region", "left").where("component is null or component <> largest")
-                    .select("doc_id").distinct())
-        waiting = staged(waiting.where(~F.col("doc_id").isin(pivot_ids)).join(open_ids, "doc_id", "left_semi")
-                         .select("region", "doc_id", "n"), folder, f"waiting-{done}")
+        waiting = staged(waiting.where(~F.col("doc_id").isin(pivot_ids)).select("region", "doc_id", "n")
+                         .join(labels, "doc_id", "left").join(largest, "region", "left")
+                         .select("region", "doc_id", "n", F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+                                 .alias("linked")), folder, f"waiting-{done}")
         done += 1
 
 

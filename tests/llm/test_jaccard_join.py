@@ -52,6 +52,13 @@ def test_matches_brute_force(spark, limits):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
 
 
+def test_long_chain_of_revisions(spark):
+    """Made-up revisions that link two versions apart; which component is the largest changes between rounds."""
+    rows = [(i, " ".join(f"w{j}" for j in range(i, i + 24))) for i in range(60)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), region_shingles=100, pivot_shingles=160)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows)
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
