@@ -1,9 +1,11 @@
 """Secrets in texts, with a random forest that sorts out false positives.
 
-Long runs of key-like characters are candidates. Their features are length, how often the
-kind of character changes, how much of them the corpus's own vocabulary covers, whether
-they are part of a path, and the words before them. The forest learns from labelled
-findings: given ones, or those whose form settles the case (``settled``).
+Long runs of key-like characters are candidates, and so are shorter values with any signs
+that are assigned to a secret's name. Their features are length, how often the kind of
+character changes, how much of them the corpus's own vocabulary covers, whether they are
+part of a path, and the words before them. Every occurrence is judged; the best one
+counts. The forest learns from labelled findings: given ones, or those whose form settles
+the case (``settled``).
 
 Everything runs in DataFrame and ML functions of Spark, without Python in the tasks.
 """
@@ -19,8 +21,6 @@ from pyspark.sql import functions as F
 from loanflow.operators.components import staged
 from loanflow.session import work_dir
 
-#: Characters of a candidate, and how many make one.
-CANDIDATE = "[A-Za-z0-9+/_-]{16,}+"
 #: Characters before and after a candidate that are looked at.
 AROUND = 40
 #: Labelled findings that the forest learns from, and words of the dictionary, at most.
@@ -28,20 +28,27 @@ MOST_FINDINGS, MOST_WORDS = 20_000, 20_000
 
 #: Forms of keys that providers document, and names that secrets are assigned to.
 KEY_FORMS = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
-SECRET_NAMES = r"(?i)(?:key|token|secret|passw(?:or)?d|pwd|credentials?|auth|bearer)[\"']?\s*(?:[:=]|\s)\s*[\"']?$"
+NAMES = "(?i:key|token|secret|passw(?:or)?d|pwd|credentials?|auth|bearer)"
+SECRET_NAMES = NAMES + r"[\"']?\s*(?:[:=]|\s)\s*[\"']?$"
+#: A value of 8 or more characters that is assigned to such a name, up to white space, a quote or the next assignment.
+#: It is no address, and a closing bracket or punctuation mark after it is not part of it.
+ASSIGNED = (r"(?<=[:=\s\"'])(?=[^\s\"']{8})(?<=" + NAMES + r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?)(?!\w+://)"
+            r"(?:(?![&;,]\w+=)[^\s\"']){7,}(?:(?![&;,]\w+=)[^\s\"'.,;:)\]}>])")
+#: A candidate: such a value, or a long run of key-like characters.
+CANDIDATE = f"(?:{ASSIGNED}|[A-Za-z0-9+/_-]{{16,}}+)"
+#: The same with what stands before (1), itself (2) and what stands after (3).
+IN_PLACE = rf"(?={CANDIDATE})(?<=([\s\S]{{{AROUND}}}|\A[\s\S]{{0,{AROUND - 1}}}))({CANDIDATE})(?=([\s\S]{{0,{AROUND}}}))"
 
 FEATURES = ["length", "changes", "digits", "capitals", "coverage", "slashes", "in_path", "named", "assigned", "words_before"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Distinct candidates of each text with what stands around the first occurrence: doc_id, secret, before, after."""
-    found = (docs.where(F.col("text").rlike(CANDIDATE))
-             .select("doc_id", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))))
-                     .alias("secret")).withColumn("place", F.expr("position(secret, text)")))
-    return found.select(
-        "doc_id", "secret",
-        F.expr(f"substring(text, greatest(place - {AROUND}, 1), least(place - 1, {AROUND}))").alias("before"),
-        F.expr(f"substring(text, place + length(secret), {AROUND})").alias("after"))
+    """Every candidate of each text with what stands around it: row (a number of the text), doc_id, secret, before, after."""
+    before, secret, after = (F.regexp_extract_all("text", F.lit(IN_PLACE), F.lit(group)) for group in (1, 2, 3))
+    places = F.arrays_zip(before.alias("before"), secret.alias("secret"), after.alias("after"))
+    return (docs.where(F.col("text").rlike(CANDIDATE)).withColumn("row", F.monotonically_increasing_id())
+            .select("row", "doc_id", F.explode(F.array_distinct(places)).alias("place"))
+            .select("row", "doc_id", "place.secret", "place.before", "place.after"))
 
 
 def _trigrams(word: str) -> Column:
@@ -81,12 +88,21 @@ def settled() -> Column:
             .when(~digit | F.col("secret").rlike("^[0-9_/+-]+$") | (F.col("in_path") == 1) | (F.col("coverage") > 0.9), 0))
 
 
+def _best(scored: DataFrame, threshold: float) -> DataFrame:
+    """The best place of each secret of a text, if it scores ``threshold`` or more."""
+    return (scored.where(F.col("score") >= threshold).groupBy("row", "doc_id", "secret")
+            .agg(F.max(F.struct("score", "before")).alias("best")).select("doc_id", "secret", "best.before", "best.score"))
+
+
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """Secrets in the whole texts of ``docs`` (doc_id long, text string).
 
     ``labelled`` has reviewed findings: secret, before, after, label (1: a secret). Without
     it, findings whose form settles the case are the labelled ones. Returns a row for each
-    distinct secret of a text: doc_id, secret, before, score.
+    distinct secret of a text, at the place where it scores best: doc_id, secret, before, score.
+
+    Values that are assigned to a secret's name count from 8 characters on, other runs of
+    key-like characters from 16.
 
     Null, empty and short texts have none. Rows without a doc_id are scanned too, and
     repeated rows give repeated findings. With labels of one kind only, that label decides.
@@ -96,18 +112,18 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     triples = staged(dictionary(docs), folder, "dictionary")
     found = staged(describe(candidates(docs), triples).withColumn("label", settled()), folder, "candidates")
     learned = found if labelled is None else describe(labelled.select("secret", "before", "after", "label"), triples)
+    # A secret counts once for each kind of place, so that one that stands everywhere does not outweigh the others.
     learned = (learned.where("label is not null").select(*FEATURES, F.col("label").cast("double").alias("label"), "secret")
-               .dropDuplicates(["secret"]).orderBy(F.xxhash64("secret"), "secret").limit(MOST_FINDINGS))
+               .distinct().orderBy(F.xxhash64("secret", *FEATURES), "secret", *FEATURES).limit(MOST_FINDINGS))
     learned = staged(learned, folder, "labelled")
     kinds = [r.label for r in learned.select("label").distinct().collect()]
-    columns = ["doc_id", "secret", "before"]
     if len(kinds) < 2:
-        return found.select(*columns, F.lit(kinds[0] if kinds else 0.0).alias("score")).where(F.col("score") >= threshold)
+        return _best(found.withColumn("score", F.lit(kinds[0] if kinds else 0.0)), threshold)
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=7, featureSubsetStrategy="onethird")
     model = forest.fit(assemble.transform(learned))
     scored = model.transform(assemble.transform(found)).withColumn("score", vector_to_array("probability")[1])
-    return scored.where(F.col("score") >= threshold).select(*columns, "score")
+    return _best(scored, threshold)
 
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "<secret>", key: str = "doc_id") -> DataFrame:

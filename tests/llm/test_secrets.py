@@ -36,6 +36,23 @@ def test_forest_keeps_secrets_and_drops_look_alikes(spark):
     assert all(clean[i] == t for i, t, _ in rows if i is not None and i not in {x for x, _ in found})
 
 
+def test_every_place_and_short_values(spark):
+    """All keys and passwords here are made up for the test."""
+    rng = random.Random(4)
+    draw = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    filler = "the weather in the north stays over there and then some other thing "
+    rows = [(i, f'{filler} token = "{draw(32)}" {filler}') for i in range(60)]
+    rows += [(100 + i, f"{filler} https://example.com/files/{draw(32)}/thing {filler}") for i in range(60)]
+    twice = draw(32)
+    expected = {200: twice, 201: "k7#Qz!92x", 202: "p4$$w0rd", 203: "Xy7!&b(d9", 204: "a8?f+Z.31q"}
+    rows += [(200, f'{filler} https://example.com/files/{twice}/thing {filler} token = "{twice}" {filler}'),
+             (201, f"{filler} password={expected[201]} {filler}"), (202, f'{filler} "password": "{expected[202]}", {filler}'),
+             (203, f"user=me;pwd={expected[203]};server=there {filler}"), (204, f"{filler} (password: {expected[204]}).")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.secret) for r in scan_secrets(docs).collect()]
+    assert sorted(x for x in found if x[0] >= 100) == sorted(expected.items())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert scan_secrets(docs).count() == 0
