@@ -1,6 +1,7 @@
 """Main text of web pages by scoring the element tree.
 
-Elements that are never part of an article go first. Every block of text then passes
+Elements that are never part of an article go first, and those named like the furniture
+of a page, unless they hold the article or most of the page's text. Every block of text then passes
 points for its length and commas to its ancestors, fully to the nearest and less to those
 further up, discounted by the share of link text. The best container is kept together
 with siblings that score well, or the whole article element around it if there is one.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr".split())
-_NEVER = frozenset("script style noscript template head title nav footer aside form button select textarea iframe svg math "
+_NEVER = frozenset("script style noscript template head title nav footer aside button select textarea iframe svg math "
                    "canvas object audio video dialog menu".split())
 _ARTICLE = frozenset(["article", "main"])
 _WHOLE = frozenset(["html", "body", "article", "main"])
@@ -27,6 +28,8 @@ _NAMES = frozenset("ad ads advert adverts advertisement advertisements advertisi
                    "cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe signup sidebar widget "
                    "menu nav navbar navigation breadcrumb breadcrumbs pagination pager share sharing social related "
                    "recommended comment comments disqus respond replies footer masthead toolbar".split())
+#: Readers' comments often are longer than the article.
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies)(?![a-z]|-(?:open|closed|on|off))", re.I)
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 #: A new element of the key ends an open one of the value, up to the boundary elements.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -40,6 +43,7 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped = ["html"], [0], [False]
+        self.named: dict[int, bool] = {}  # elements named like page furniture, and forms: whether they hold comments
         self.open = [0]
         self.parts: list[tuple[int, str | None]] = []  # None: the edge of a block
 
@@ -68,18 +72,53 @@ class _Tree(HTMLParser):
         self.open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
-        self.dropped.append(self.dropped[parent] or self._outside(tag, dict(attrs)))
+        attrs = dict(attrs)
+        self.dropped.append(self.dropped[parent] or self._never(tag, attrs))
+        if not self.dropped[-1] and self._furniture(tag, attrs):
+            self.named[len(self.tags) - 1] = any(_COMMENTS.search(attrs.get(x) or "") for x in ("class", "id"))
 
-    def _outside(self, tag: str, attrs: dict) -> bool:
-        if tag in _NEVER or "hidden" in attrs or (attrs.get("role") or "").lower() in _ROLES:
+    def _never(self, tag: str, attrs: dict) -> bool:
+        return (tag in _NEVER or "hidden" in attrs or (attrs.get("role") or "").lower() in _ROLES
+                or tag == "header" and not self._in_article())
+
+    def _in_article(self) -> bool:
+        return any(self.tags[x] in _ARTICLE for x in self.open)
+
+    def _furniture(self, tag: str, attrs: dict) -> bool:
+        if tag == "form":
             return True
         if tag in _WHOLE and tag != "article":
             return False
         names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{attrs.get('class')} {attrs.get('id')}").lower()))
         if tag == "header" or "header" in names:  # within an article it holds the title
-            return not any(self.tags[x] in _ARTICLE for x in self.open)
+            return not self._in_article()
         return bool(names & _NAMES)
 
+    def drop_furniture(self) -> None:
+        """Drop named elements and forms, but for those that hold the page's only article or most of its text outside links.
+
+        An element beside an article never counts as one, however short the article is.
+        """
+        n = len(self.tags)
+        size, articles, linked = [0] * n, [0] * n, [tag == "a" for tag in self.tags]
+        comments = [self.named.get(node, False) for node in range(n)]
+        inside = [tag in _ARTICLE and not self.dropped[node] and node not in self.named for node, tag in enumerate(self.tags)]
+        for node in range(1, n):
+            linked[node] |= linked[self.parents[node]]
+            comments[node] |= comments[self.parents[node]]
+            articles[node] = int(inside[node] and not inside[self.parents[node]])
+            inside[node] |= inside[self.parents[node]]
+        for node, data in self.parts:
+            if data and not (self.dropped[node] or linked[node] or comments[node]):
+                size[node] += len(data.strip())
+        for node in range(n - 1, 0, -1):
+            size[self.parents[node]] += size[node]
+            articles[self.parents[node]] += articles[node]
+        for node in range(1, n):
+            beside = articles[0] and not articles[node] and not inside[node]
+            holds = articles[node] == articles[0] == 1 or 2 * size[node] > size[0] and not beside
+            self.dropped[node] |= self.dropped[self.parents[node]] or node in self.named and not holds
+
     def handle_endtag(self, tag):
         if tag not in _VOID:
             self._edge(tag)
@@ -94,6 +133,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    tree.drop_furniture()
     tags, parents, n = tree.tags, tree.parents, len(tree.tags)
     text, commas, linked = [0] * n, [0] * n, [0] * n
     inside_link = [tag == "a" for tag in tags]

@@ -20,6 +20,10 @@ PROSE = "This is a sentence, with a comma, of an article that is long enough to
     ("<article><section><p>" + PROSE * 2 + "</p></section><section><p>End.</p></section><form>Mail</form></article>",
      PROSE * 2 + "End."),
     ("<div><h1>Head</h1><p>" + PROSE + "</p></div></div></p><p>x", "Head " + PROSE.strip()),
+    *((f"<{tag}><div class=sidebar>Side</div><div><p>" + PROSE * 3 + "</p></div><form>Mail</form></div></form><p>Imprint</p>", PROSE * 3)
+      for tag in ("div class='content has-sidebar'", "div class=with-menu", "div id=no-comments", "form id=page")),
+    ("<div class=has-header><main><p>Short.</p></main></div><div class=comments><p>" + PROSE * 3 + "</p></div>", "Short."),
+    ("<div class=ad>" + PROSE + "</div><article><p>Short.</p></article>", "Short."),
     ("<div>" * 3000 + "<p>deep, deep, text", "deep, deep, text"),
 ])
 def test_main_text(html, text):
