@@ -6,8 +6,8 @@ weight of a term within a block bounds what the block can score, so most blocks
 read, yet the nearest examples are exact. They vote by their similarity and are returned
 as evidence.
 
-Only a bounded number of labelled examples is used (``MOST_EXAMPLES``); document
-frequencies are those of the whole corpus.
+Only a bounded number of labelled examples is used (``MOST_EXAMPLES``), of which near
+copies count once when terms are chosen; document frequencies are those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ MOST_EXAMPLES, MOST_TERMS = 12_000, 2_000
 BEGINNINGS = (4, 5, 6)
 #: How many standard errors a term must stand out by, and the fewest toxic examples with it.
 STANDS_OUT, LEAST = 6.0, 4
+#: Examples of one label are near copies if so many of their smallest word hashes are the same.
+ALIKE = 8
 #: Nearest examples that vote, and examples in a block of the index.
 NEIGHBOURS, BLOCK = 15, 64
 
@@ -105,15 +107,15 @@ def _weigh(places: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarra
 
 def _learn_terms(examples: DataFrame) -> np.ndarray:
     """Sorted hashes of the terms that stand out in toxic examples. Near copies count once."""
-    def lead(batches):
+    def identify(batches):
         for batch in batches:
-            least = [words.hashes[a:b].min() if b > a else np.uint64(0)
-                     for words in split_words(batch.column(2), PUNCTUATION, lower=True)
+            keys = [mix(np.unique(words.hashes[a:b])[:ALIKE]).sum(dtype=np.uint64)
+                    for words in split_words(batch.column(2), PUNCTUATION, lower=True)
                      for a, b in zip(words.first[:-1], words.first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.array(least, np.uint64).view(np.int64))],
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.array(keys, np.uint64).view(np.int64))],
                                              ["doc_id", "toxic", "lead"])
 
-    single = (examples.mapInArrow(lead, "doc_id long, toxic int, lead long").groupBy("lead", "toxic")
+    single = (examples.mapInArrow(identify, "doc_id long, toxic int, lead long").groupBy("lead", "toxic")
               .agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     own = examples.join(F.broadcast(single), "doc_id")  # at most MOST_EXAMPLES rows
     totals = {r.toxic: r["count"] for r in own.groupBy("toxic").count().collect()}

@@ -46,3 +46,14 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in found)
     assert {r.predicted for r in score_toxicity(docs, learned.limit(0)).collect()} == {0}
     assert score_toxicity(docs.limit(0), learned).count() == 0
+
+
+def test_texts_with_common_words_all_count(spark):
+    """Made-up texts that differ but share many words; 'blimf' stands for an insult."""
+    rng = random.Random(8)
+    common = [f"common{i}" for i in range(60)]
+    rows = [(i, " ".join(common + [f"own{rng.randrange(10**9)}" for _ in range(10)] + ["blimf"] * (i % 4 == 0)), int(i % 4 == 0))
+            for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(docs, docs.where("doc_id < 160").select("doc_id", "toxic")).where("doc_id >= 160").collect()
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in found) and len(found) == 40
