@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.llm.byte_repeats import remove_repeated_bytes
 from loanflow.llm.contamination import find_contamination
 from loanflow.llm.jaccard_join import near_duplicates
 from loanflow.llm.main_text import extract_main_text
 from loanflow.llm.packing import pack_documents
+from loanflow.llm.phrases import mine_phrases
 from loanflow.llm.secrets import scan_secrets
 from loanflow.llm.substrings import remove_repeats
 from loanflow.llm.token_store import token_digests, write_token_store
 from loanflow.llm.toxicity import score_toxicity
+from loanflow.llm.vector_codes import encode_vectors
 from loanflow.llm.vector_duplicates import vector_duplicates
 from loanflow.llm.warc import read_archives, write_archives
 from loanflow.session import join_path, work_dir
@@ -87,3 +90,19 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and groups of all embeddings."""
     return vector_duplicates(table(spark, folder, "embeddings"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of each language of the documents."""
+    return mine_phrases(table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings and what they lose."""
+    return encode_vectors(table(spark, folder, "embeddings")).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once repeated strings of 100 bytes are removed."""
+    found = remove_repeated_bytes(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
