@@ -111,3 +111,42 @@ def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str], parti
     linked = inside.join(F.broadcast(before), "_part", "left").select(
         *df.columns, F.when(carried, F.col("_before")).otherwise(F.col("_inside")).alias("_previous"))
     return linked.filter(F.col("_previous").isNull() | (F.col(f"_previous.{order[-1]}") != F.col(order[-1])))
+
+
+def with_running(df: DataFrame, key: Sequence[str], order: Sequence[str], totals: dict[str, Column] | None = None,
+                 latest: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
+    """``df`` with running totals and latest non-null values of each key, up to and including each row.
+
+    Null parts of a key equal each other, and nulls in ``order`` come first. Rows that are equal
+    in ``order`` may follow each other either way. As in ``with_previous``, rows are
+    range-partitioned, so a hot key spreads over several partitions; what earlier partitions
+    hand on comes from a table of two rows per partition.
+    """
+    totals, latest = totals or {}, latest or {}
+    names = [*totals, *latest]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.withColumns({**totals, **latest}).repartitionByRange(n, *key, *order).withColumn("_part", F.spark_partition_id())
+    placed = staged(placed, work_dir(df.sparkSession, "running"), "rows")
+
+    def fold(w) -> dict[str, Column]:
+        return ({c: F.sum(c).over(w) for c in totals} | {c: F.last(c, ignorenulls=True).over(w) for c in latest})
+
+    def up_to(*by: str):
+        return Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    edges = placed.groupBy("_part").agg(F.min(F.struct(*key)).alias("_head"), F.max(F.struct(*key)).alias("_tail"))
+    in_tail = F.struct(*key).eqNullSafe(F.col("_tail"))
+    given = placed.join(F.broadcast(edges), "_part").filter(in_tail).groupBy("_part", "_tail").agg(
+        *[F.sum(c).alias(c) for c in totals],
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in latest])
+    nothing = [F.lit(None).cast(placed.schema[c].dataType).alias(c) for c in names]
+    at_edges = (edges.select("_part", F.col("_head").alias("_key"), F.lit(0).alias("_side"), *nothing)
+                .unionByName(given.select("_part", F.col("_tail").alias("_key"), F.lit(1).alias("_side"), *names)))
+    carried = (at_edges.withColumns(fold(up_to("_key").orderBy("_part", "_side"))).filter("_side = 0")
+               .select("_part", "_key", *[F.col(c).alias(f"_carried_{c}") for c in names]))
+    inside = placed.withColumns(fold(up_to("_part", *key).orderBy(*order)))
+    first = F.struct(*key).eqNullSafe(F.col("_key"))
+    handed = {c: F.when(first, F.col(f"_carried_{c}")) for c in names}
+    return (inside.join(F.broadcast(carried), "_part")
+            .select(*df.columns, *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(handed[c], F.lit(0))).alias(c) for c in totals],
+                    *[F.coalesce(F.col(c), handed[c]).alias(c) for c in latest]))

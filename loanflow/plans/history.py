@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.columns import month_label, nan_to_null, utc_date
-from loanflow.operators.ordering import with_previous
+from loanflow.operators.ordering import with_previous, with_running
 
 LOAN = ["loan_id", "application_id"]
 IN_TIME = ["updated_at", "row_seq"]
@@ -54,10 +54,10 @@ def arrears_episodes(updates: DataFrame) -> DataFrame:
     snaps = (updates.filter(F.col("loan_id").isNotNull() & F.col("updated_at").isNotNull())
              .select(*LOAN, *IN_TIME, "days_past_due", late.alias("late")))
     begins = F.col("late") & ~F.coalesce(F.col("_previous.late"), F.lit(False))
-    so_far = Window.partitionBy(*LOAN).orderBy(*IN_TIME).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Snapshots behind a run keep its number, so the first of them is the cure.
-    numbered = with_previous(snaps, LOAN, IN_TIME).withColumn(
-        "episode_no", F.count_if(begins).over(so_far).cast("int")).filter("episode_no > 0")
+    marked = with_previous(snaps, LOAN, IN_TIME).withColumn("begins", begins.cast("int")).drop("_previous")
+    numbered = (with_running(marked, LOAN, IN_TIME, totals={"episode_no": F.col("begins")})
+                .withColumn("episode_no", F.col("episode_no").cast("int")).filter("episode_no > 0"))
     in_run = lambda name: F.when(F.col("late"), F.col(name))
     peak = F.col("peak_days_past_due")
     return (numbered.groupBy(*LOAN, "episode_no")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from loanflow.operators.ordering import join_per_key, with_previous
+from loanflow.operators.ordering import join_per_key, with_previous, with_running
 
 
 def test_rows_without_a_key_are_spread_and_still_match(spark):
@@ -31,6 +31,19 @@ def test_previous_row_across_partitions_with_null_keys_and_copies(spark):
     assert got == {i: i - 2 if i > 1 else None for i in range(60)}
 
 
+def test_running_values_across_partitions(spark):
+    data = [("L" if i < 90 else f"K{i // 4}", None if i % 2 else "A", i // 3, i, i if i % 11 == 0 else None) for i in range(120)]
+    df = spark.createDataFrame(data, "loan string, app string, at int, seq int, seen int")
+    want, total, last = {}, {}, {}
+    for loan, app, _, seq, seen in data:
+        total[loan, app] = total.get((loan, app), 0) + seq
+        last[loan, app] = last.get((loan, app)) if seen is None else seen
+        want[seq] = (total[loan, app], last[loan, app])
+    for partitions in (1, 13):
+        found = with_running(df, ["loan", "app"], ["at", "seq"], {"total": F.col("seq")}, {"last_seen": F.col("seen")}, partitions)
+        assert {r.seq: (r.total, r.last_seen) for r in found.collect()} == want
+
+
 def test_watchlist_needs_no_join(spark, sf0001, capsys):
     from loanflow.plans import runners
     runners.risk_watchlist(spark, sf0001).explain()
