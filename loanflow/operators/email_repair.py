@@ -48,7 +48,9 @@ def email_corrections(apps: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
              .join(sizes, ["postal_code", "size"], "left_semi"))
 
     def taken_apart(emails: DataFrame, name: str) -> DataFrame:
-        parts = emails.select("postal_code", F.col("email").alias(name), F.explode(remainders(F.col("email"), edits)).alias("rest"))
+        # Few bytes become many rows here, so the partitions must not be merged by their size.
+        tasks = int(emails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = emails.repartition(tasks, "postal_code", "email").select("postal_code", F.col("email").alias(name), F.explode(remainders(F.col("email"), edits)).alias("rest"))
         return parts.select("postal_code", name, F.xxhash64("rest").alias("rest"))
 
     pairs = (taken_apart(broken, "broken_email").join(taken_apart(valid, "suggested_email"), ["postal_code", "rest"])

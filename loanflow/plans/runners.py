@@ -17,15 +17,23 @@ from loanflow.functions.flags import APPLICATION_RULES, LMS_RULES
 from loanflow.operators import models as ml
 from loanflow.operators import portfolio as pf
 from loanflow.operators import sketches as sk
+from loanflow.operators.email_repair import email_corrections
 from loanflow.operators.expectations import expectation_report
 from loanflow.operators.identity import resolve_customers
+from loanflow.operators.in_force import application_in_force
+from loanflow.operators.link_repair import repaired_links
+from loanflow.operators.period_customers import customers_by_period as _customers_by_period
+from loanflow.operators.period_customers import store_summaries, stored_summaries
 from loanflow.operators import quality as q
 from loanflow.operators.validation import validate_applications as _validate_apps
 from loanflow.operators.validation import validate_lms as _validate_lms
 from loanflow.plans import analytics as an
 from loanflow.plans import audits as au
 from loanflow.plans import history as hist
+from loanflow.plans import concurrent_arrears as overlaps
+from loanflow.plans import outcomes
 from loanflow.plans.batch_job import run_quality_job
+from loanflow.plans.failure_rises import partner_failure_rises as _failure_rises
 from loanflow.plans.partner_terms import partner_quality_contract as _partner_contract
 from loanflow.session import work_dir
 from loanflow.sources.feed_csv import file_audit, parse_feed, rejected_lines
@@ -116,6 +124,18 @@ def late_row_report(spark: SparkSession, base: str) -> DataFrame:
     return au.late_row_report(_apps(spark, base), _updates(spark, base))
 
 
+def application_in_force_at_update(spark: SparkSession, base: str) -> DataFrame:
+    return application_in_force(_updates(spark, base), _apps(spark, base))
+
+
+def email_correction_candidates(spark: SparkSession, base: str) -> DataFrame:
+    return email_corrections(_apps(spark, base))
+
+
+def update_link_repair(spark: SparkSession, base: str) -> DataFrame:
+    return repaired_links(_updates(spark, base), _apps(spark, base))
+
+
 # --- quality reports -------------------------------------------------------------
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -148,6 +168,10 @@ def partner_quality_contract(spark: SparkSession, base: str) -> DataFrame:
     return _partner_contract(_validated(spark, base), read_table(spark, base, "partner_quality_terms"))
 
 
+def partner_failure_rises(spark: SparkSession, base: str) -> DataFrame:
+    return _failure_rises(_validated(spark, base))
+
+
 def quality_trend_monthly(spark: SparkSession, base: str) -> DataFrame:
     return an.quality_trend_monthly(_validated(spark, base))
 
@@ -252,6 +276,18 @@ def arrears_episodes(spark: SparkSession, base: str) -> DataFrame:
     return hist.arrears_episodes(_updates(spark, base))
 
 
+def month_end_arrears(spark: SparkSession, base: str) -> DataFrame:
+    return outcomes.month_end_arrears(_updates(spark, base))
+
+
+def time_to_default(spark: SparkSession, base: str) -> DataFrame:
+    return outcomes.time_to_default(_updates(spark, base), _apps(spark, base))
+
+
+def concurrent_arrears(spark: SparkSession, base: str) -> DataFrame:
+    return overlaps.concurrent_arrears(arrears_episodes(spark, base), customer_identity_resolution(spark, base))
+
+
 def application_history(spark: SparkSession, base: str) -> DataFrame:
     return hist.application_history(_apps(spark, base))
 
@@ -315,6 +351,13 @@ def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
     return sk.approx_distinct_customers(_apps(spark, base))
 
 
+def customers_by_period(spark: SparkSession, base: str, summaries: str | None = None) -> DataFrame:
+    """Store a summary per application day below ``summaries`` and answer all periods from there."""
+    summaries = summaries or work_dir(spark, "daily-customers")
+    store_summaries(_apps(spark, base), summaries, 0)
+    return _customers_by_period(stored_summaries(spark, summaries))
+
+
 def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return sk.approx_amount_quantiles(_apps(spark, base))
 
