@@ -1,4 +1,9 @@
-"""A hierarchical navigable small-world graph over unit vectors, searched for many queries at once."""
+"""A hierarchical navigable small-world graph over unit vectors, searched for many queries at once.
+
+Groups of like vectors may have links among themselves only, and a walk through the upper
+layers can miss them. So every node is one link away from a hub, and a search also starts
+from the nearest of all hubs.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +17,8 @@ LINKS = 12
 CHOICE = 48
 #: Each layer holds about this share of the one below.
 SHARE = 16
+#: Nearest hubs that a search starts from.
+STARTS = 3
 
 
 def _choose(vectors: np.ndarray, near: np.ndarray, sims: np.ndarray, most: int) -> np.ndarray:
@@ -54,11 +61,21 @@ def _layer(vectors: np.ndarray, nodes: np.ndarray, most: int) -> np.ndarray:
     return links
 
 
+def _hubs(links: np.ndarray) -> np.ndarray:
+    """Nodes that together have links to all others."""
+    reached, hub, rng = np.zeros(len(links) + 1, bool), np.zeros(len(links), bool), np.random.default_rng(2)
+    while len(left := np.flatnonzero(~reached[:-1])):
+        new = rng.permutation(left)[: -(-len(left) // SHARE)]
+        hub[new] = reached[new] = True
+        reached[links[new]] = True  # the last place stands for no node
+    return np.flatnonzero(hub)
+
+
 class SmallWorld:
-    """``vectors`` (float32, unit length), the links of each layer, the bottom one first, and the node to start from."""
+    """``vectors`` (float32, unit length), the links of each layer, the bottom one first, the node to start from, and the hubs."""
 
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], top: int):
-        self.vectors, self.layers, self.top = vectors, layers, top
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], top: int, hubs: np.ndarray):
+        self.vectors, self.layers, self.top, self.hubs = vectors, layers, top, hubs
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> SmallWorld:
@@ -66,12 +83,12 @@ class SmallWorld:
         while not layers or count > 1:
             layers.append(_layer(vectors, np.sort(order[:count]), LINKS * (1 if layers else 2)))
             count //= SHARE
-        return cls(vectors, layers, int(order[0]))
+        return cls(vectors, layers, int(order[0]), _hubs(layers[0]))
 
     def to_bytes(self, **more: np.ndarray) -> bytes:
         """The graph and further arrays that belong to its nodes."""
         out = io.BytesIO()
-        np.savez(out, *self.layers, vectors=self.vectors, top=np.array(self.top), **more)
+        np.savez(out, *self.layers, vectors=self.vectors, top=np.array(self.top), hubs=self.hubs, **more)
         return out.getvalue()
 
     @classmethod
@@ -79,7 +96,7 @@ class SmallWorld:
         with np.load(io.BytesIO(data)) as file:
             parts = {x: file[x] for x in file.files}
         layers = [parts.pop(f"arr_{i}") for i in range(sum(x.startswith("arr_") for x in parts))]
-        return cls(parts.pop("vectors"), layers, int(parts.pop("top"))), parts
+        return cls(parts.pop("vectors"), layers, int(parts.pop("top")), parts.pop("hubs")), parts
 
     def _descend(self, queries: np.ndarray) -> np.ndarray:
         at = np.full(len(queries), self.top)
@@ -101,13 +118,15 @@ class SmallWorld:
         count, links = len(queries), self.layers[0]
         beam = min(beam, len(self.vectors))
         rows, step = np.arange(count)[:, None], max(4, beam // 12)
-        nodes, sims = np.full((count, beam), -1), np.full((count, beam), -2, np.float32)
-        nodes[:, 0] = self._descend(queries)
-        sims[:, 0] = np.einsum("qd,qd->q", queries, self.vectors[nodes[:, 0]])
+        most = min(STARTS, len(self.hubs))
+        hubs = self.hubs[np.argpartition(queries @ -self.vectors[self.hubs].T, most - 1, 1)[:, :most]]
+        nodes = np.append(self._descend(queries)[:, None], hubs, 1)
+        nodes[:, 1:][nodes[:, 1:] == nodes[:, :1]] = -1
+        sims = np.where(nodes >= 0, np.einsum("qd,qnd->qn", queries, self.vectors[nodes]), np.float32(-2))
         waiting = nodes >= 0
         seen = np.zeros((count, len(self.vectors) + 1), bool)  # the last column stands for no node
+        seen[rows, nodes] = True
         seen[:, -1] = True
-        seen[rows[:, 0], nodes[:, 0]] = True
         while waiting.any():
             first = np.argsort(~waiting, 1, kind="stable")[:, :step]  # the nearest that wait
             go = np.take_along_axis(waiting, first, 1)

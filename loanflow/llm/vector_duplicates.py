@@ -3,7 +3,8 @@
 Equal vectors are one point. The points are dealt over shards, each with its own graph,
 and every point is searched in every shard. A search is widened while its beam is full of
 links, and for the whole block while an audit against all vectors of the shard finds
-missing ones. Candidates are kept by their cosine in double precision.
+missing ones; in the end such a block is compared with all of them. Candidates are kept by
+their cosine in double precision.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from loanflow.llm.files import create, new_file, open_stream
 from loanflow.llm.small_world import SmallWorld
+from loanflow.llm.words import mix
 from loanflow.operators.components import connected_components, staged
 from loanflow.session import work_dir
 
-#: Vectors of a shard (every vector is searched in every shard, so few large ones are best), queries searched together, and those of them that are audited.
-SHARD_ROWS, BLOCK, AUDITED = 65_536, 512, 16
-#: Nodes in the first beam, and the share of true links that audits ask for.
+#: Vectors of a shard (every vector is searched in every shard, so few large ones are best), queries searched together, and about how many queries are audited in a shard.
+SHARD_ROWS, BLOCK, AUDITS = 65_536, 512, 2_048
+#: Nodes in the first beam, and the share of its true links that an audited vector must find on average.
 BEAM, RECALL = 32, 0.99
 
 
@@ -28,10 +30,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def linked(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def linked(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, cosine: float,
+           audited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) with at least that cosine. ``exact``, ``queries``: unit vectors in double precision."""
     single = queries.astype(np.float32)
-    audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
     true = (queries[audited] @ exact.T >= cosine).sum(1)
     beam, todo, found = BEAM, np.arange(len(queries)), []
     while len(todo):
@@ -48,8 +50,10 @@ def linked(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, cosine: fl
         query, node = (np.concatenate(x) for x in zip(*found))
         counts = np.bincount(query, minlength=len(queries))
         todo = np.concatenate(full) if full else todo[:0]
-        passed = np.minimum(counts[audited], true).sum() >= RECALL * true.sum() or np.isin(audited, todo).any()
-        if not passed and beam < len(exact):
+        recall = np.minimum(counts[audited], true)[true > 0] / true[true > 0]
+        if len(recall) and recall.mean() < RECALL and not np.isin(audited, todo).any():
+            if beam >= len(exact):
+                return np.nonzero(queries @ exact.T >= cosine)
             todo = np.arange(len(queries))
         again = np.isin(query, todo)
         found, beam = [(query[~again], node[~again])], beam * 4
@@ -92,7 +96,8 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.95, shard_rows: int
     known = rows.where(sound & (F.size("embedding") == sizes["size"]))
     points = staged(known.groupBy("embedding").agg(F.min("vec_id").alias("point"), F.count(F.lit(1)).alias("copies")),
                     folder, "points")
-    shards = -(-points.count() // shard_rows)
+    count = points.count()
+    shards = -(-count // shard_rows)
 
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -125,12 +130,13 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.95, shard_rows: int
             for low in range(0, batch.num_rows, 8 * BLOCK):
                 part = batch.slice(low, 8 * BLOCK)
                 ids, unit = part.column(0).to_numpy(), _unit(matrix(part.column(1)))
+                audited = mix(ids.view(np.uint64)) % np.uint64(count) < AUDITS
                 for path in paths:
                     with open_stream(path) as file:
                         graph, more = SmallWorld.from_bytes(file.read())
                     names, copies, exact = more["names"], more["copies"], more["exact"]
                     pairs = [(q + at, n) for at in range(0, len(ids), BLOCK)
-                             for q, n in [linked(graph, exact, unit[at: at + BLOCK], cosine)]]
+                             for q, n in [linked(graph, exact, unit[at: at + BLOCK], cosine, np.flatnonzero(audited[at: at + BLOCK]))]]
                     query, node = (np.concatenate(x) for x in zip(*pairs))
                     other = ids[query] != names[node]
                     query, node = query[other], node[other]

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from loanflow.llm.vector_duplicates import vector_duplicates
+from loanflow.llm.small_world import SmallWorld
+from loanflow.llm.vector_duplicates import linked, vector_duplicates
 
 
 @pytest.mark.parametrize("shard_rows", [150, 10_000])
@@ -33,6 +34,19 @@ def test_links_match_brute_force(spark, shard_rows):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found if r.vec_id is not None)
 
 
+def test_no_group_of_near_copies_is_lost():
+    rng = np.random.default_rng(1)
+    groups = [c + rng.normal(size=(rng.integers(30, 61), 64)) * 0.05 for c in rng.normal(size=(120, 64))]
+    table = np.concatenate([*groups, rng.normal(size=(3000, 64))])
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    graph, true, found = SmallWorld.build(unit.astype(np.float32)), (unit @ unit.T >= 0.95).sum(1), np.zeros(len(unit), int)
+    for low in range(0, len(unit), 512):  # no audit helps the search
+        query, _ = linked(graph, unit, unit[low: low + 512], 0.95, np.zeros(0, int))
+        found[low: low + 512] += np.bincount(query, minlength=len(unit[low: low + 512]))
+    assert (found <= true).all() and (found - 1).sum() >= 0.99 * (true - 1).sum()
+    assert not ((found == 1) & (true > 1)).any()
+
+
 def test_empty_tables(spark):
     vectors = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vector_duplicates(vectors).collect()] == [(1, 0, 1, True)]
