@@ -5,6 +5,8 @@ of a page, unless they hold the article or most of the page's text. Every block
 points for its length and commas to its ancestors, fully to the nearest and less to those
 further up, discounted by the share of link text. The best container is kept together
 with siblings that score well, or the whole article element around it if there is one.
+Without one, the sections beside the container and beside the elements around it are kept
+too, if they hold much text outside links or are built like the one that leads to it.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped = ["html"], [0], [False]
+        self.classes: list[str | None] = [None]
         self.named: dict[int, bool] = {}  # elements named like page furniture, and forms: whether they hold comments
         self.open = [0]
         self.parts: list[tuple[int, str | None]] = []  # None: the edge of a block
@@ -73,6 +76,7 @@ class _Tree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         attrs = dict(attrs)
+        self.classes.append(attrs.get("class"))
         self.dropped.append(self.dropped[parent] or self._never(tag, attrs))
         if not self.dropped[-1] and self._furniture(tag, attrs):
             self.named[len(self.tags) - 1] = any(_COMMENTS.search(attrs.get(x) or "") for x in ("class", "id"))
@@ -176,6 +180,13 @@ def main_text(html: str | None) -> str:
     if tags[around] not in _WHOLE:
         chosen |= {i for i in range(1, n) if parents[i] == parents[around] and total[i] and links[i] < 0.5 * total[i]
                    and (score[i] >= 0.2 * score[best] or tags[i] in ("p", "h1", "h2", "h3", "pre", "blockquote"))}
+    if tags[around] not in _ARTICLE:
+        much, node = 0.2 * (total[best] - links[best]), around
+        while node:
+            alike = tree.classes[node] and (tags[node], tree.classes[node])
+            chosen |= {i for i in range(1, n) if parents[i] == parents[node] and tags[i] not in _INLINE and links[i] < 0.5 * total[i]
+                       and (total[i] - links[i] >= much or (tags[i], tree.classes[i]) == alike)}
+            node = parents[node]
     kept = [False] * n
     for node in range(n):
         kept[node] = not tree.dropped[node] and (node in chosen or kept[parents[node]] and node > 0)

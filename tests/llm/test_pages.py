@@ -24,6 +24,11 @@ PROSE = "This is a sentence, with a comma, of an article that is long enough to
       for tag in ("div class='content has-sidebar'", "div class=with-menu", "div id=no-comments", "form id=page")),
     ("<div class=has-header><main><p>Short.</p></main></div><div class=comments><p>" + PROSE * 3 + "</p></div>", "Short."),
     ("<div class=ad>" + PROSE + "</div><article><p>Short.</p></article>", "Short."),
+    *(("<div class=menu>Home</div><div class=page>" + "".join(f"{a}<p>{PROSE * n}{i}</p>{b}" for i, n in enumerate(sizes)) + "</div><ul><li><a>Next</a></ul>"
+       "<div class=comments><p>" + PROSE * 9 + "</p></div>", " ".join(f"{PROSE * n}{i}" for i, n in enumerate(sizes)))
+      for a, b in (("<div>", "</div>"), ("<div class=row><div class=cell>", "</div></div>"), ("<div><div><div>", "</div></div></div>"))
+      for sizes in ((2, 3, 2, 2), (1, 4, 2, 1))),
+    ("<div class=row><div><p>Short.</p></div></div><div class=row><div><p>" + PROSE * 9 + "</p></div></div>", "Short. " + PROSE * 9),
     ("<div>" * 3000 + "<p>deep, deep, text", "deep, deep, text"),
 ])
 def test_main_text(html, text):
