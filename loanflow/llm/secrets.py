@@ -30,10 +30,13 @@ MOST_FINDINGS, MOST_WORDS = 20_000, 20_000
 KEY_FORMS = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
 NAMES = "(?i:key|token|secret|passw(?:or)?d|pwd|credentials?|auth|bearer)"
 SECRET_NAMES = NAMES + r"[\"']?\s*(?:[:=]|\s)\s*[\"']?$"
+#: The start of a next assignment on the same line.
+_NEXT = r"[&;,]\w{1,40}="
 #: A value of 8 or more characters that is assigned to such a name, up to white space, a quote or the next assignment.
 #: It is no address, and a closing bracket or punctuation mark after it is not part of it.
+#: All repeats are possessive: others need the stack once per character. A run of closing marks is taken in one step.
 ASSIGNED = (r"(?<=[:=\s\"'])(?=[^\s\"']{8})(?<=" + NAMES + r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?)(?!\w+://)"
-            r"(?:(?![&;,]\w+=)[^\s\"']){7,}(?:(?![&;,]\w+=)[^\s\"'.,;:)\]}>])")
+            rf"(?:(?!{_NEXT})[^\s\"'.,;:)\]}}>]|(?:(?!{_NEXT})[.,;:)\]}}>])++(?![\s\"']|\z|{_NEXT}))++")
 #: A candidate: such a value, or a long run of key-like characters.
 CANDIDATE = f"(?:{ASSIGNED}|[A-Za-z0-9+/_-]{{16,}}+)"
 #: The same with what stands before (1), itself (2) and what stands after (3).
@@ -48,7 +51,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     places = F.arrays_zip(before.alias("before"), secret.alias("secret"), after.alias("after"))
     return (docs.where(F.col("text").rlike(CANDIDATE)).withColumn("row", F.monotonically_increasing_id())
             .select("row", "doc_id", F.explode(F.array_distinct(places)).alias("place"))
-            .select("row", "doc_id", "place.secret", "place.before", "place.after"))
+            .select("row", "doc_id", "place.secret", "place.before", "place.after").where(F.length("secret") >= 8))
 
 
 def _trigrams(word: str) -> Column:
@@ -110,7 +113,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     folder = work_dir(docs.sparkSession, "secrets")
     triples = staged(dictionary(docs), folder, "dictionary")
-    found = staged(describe(candidates(docs), triples).withColumn("label", settled()), folder, "candidates")
+    found = staged(describe(staged(candidates(docs), folder, "places"), triples).withColumn("label", settled()), folder, "candidates")
     learned = found if labelled is None else describe(labelled.select("secret", "before", "after", "label"), triples)
     # A secret counts once for each kind of place, so that one that stands everywhere does not outweigh the others.
     learned = (learned.where("label is not null").select(*FEATURES, F.col("label").cast("double").alias("label"), "secret")

@@ -1,7 +1,7 @@
 import random
 import string
 
-from loanflow.llm.secrets import redact, scan_secrets
+from loanflow.llm.secrets import candidates, redact, scan_secrets
 
 
 def test_forest_keeps_secrets_and_drops_look_alikes(spark):
@@ -53,6 +53,13 @@ def test_every_place_and_short_values(spark):
     assert sorted(x for x in found if x[0] >= 100) == sorted(expected.items())
 
 
+def test_very_long_values(spark):
+    """Made-up values without an end in sight, of signs that take two characters each in Java."""
+    texts = ["password=" + "a\U0001F511" * 40_000, "token: " + "," * 20_000 + "x", "pwd=" + "a;b" * 40_000, "secret=" + "x&y=" * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in candidates(docs).collect()} >= {0, 2}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert scan_secrets(docs).count() == 0
