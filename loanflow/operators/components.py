@@ -3,8 +3,9 @@
 In every round each node joins the neighbour (or itself) with the smallest random
 hash, and links are rewritten between the joined nodes. The expected number of nodes
 falls by a constant factor whatever the shape of the graph, so a chain of n links needs
-about log(n) rounds. Rounds are written to the shared work folder, which cuts lineage
-and survives lost executors.
+about log(n) rounds. The first round goes by the nodes themselves: it ends at once the
+many groups that are linked to their smallest node. The links of each round are written to
+the shared work folder, which cuts lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = staged(links, folder, f"links-{len(rounds)}")
         if links.isEmpty():
             break
-        joined = staged(_smallest_neighbour(links, len(rounds)), folder, f"joined-{len(rounds)}")
+        joined = _smallest_neighbour(links, len(rounds))
         rounds.append(joined)
         a, b = joined.toDF("a", "to_a"), joined.toDF("b", "to_b")
         links = _undirected(links.join(a, "a").join(b, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
@@ -65,7 +66,8 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 def _smallest_neighbour(links: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.col(node), F.lit(seed)).alias("rank"), F.col(node).alias("node"))
+        rank = F.xxhash64(F.col(node), F.lit(seed)) if seed else F.lit(0).cast("long")
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     both = links.select("a", ranked("b").alias("near")).unionByName(
         links.select(F.col("b").alias("a"), ranked("a").alias("near")))
