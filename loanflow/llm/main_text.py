@@ -181,10 +181,12 @@ def main_text(html: str | None) -> str:
         chosen |= {i for i in range(1, n) if parents[i] == parents[around] and total[i] and links[i] < 0.5 * total[i]
                    and (score[i] >= 0.2 * score[best] or tags[i] in ("p", "h1", "h2", "h3", "pre", "blockquote"))}
     if tags[around] not in _ARTICLE:
-        much, node = 0.2 * (total[best] - links[best]), around
+        much, node, inside = 0.2 * (total[best] - links[best]), around, [[] for _ in range(n)]
+        for i in range(1, n):
+            inside[parents[i]].append(i)
         while node:
             alike = tree.classes[node] and (tags[node], tree.classes[node])
-            chosen |= {i for i in range(1, n) if parents[i] == parents[node] and tags[i] not in _INLINE and links[i] < 0.5 * total[i]
+            chosen |= {i for i in inside[parents[node]] if tags[i] not in _INLINE and links[i] < 0.5 * total[i]
                        and (total[i] - links[i] >= much or (tags[i], tree.classes[i]) == alike)}
             node = parents[node]
     kept = [False] * n
