@@ -1,13 +1,13 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are words and word beginnings that stand out in toxic examples. Each text is
-compared with the labelled examples through an inverted index in blocks: the largest
-weight of a term within a block bounds what the block can score, so most blocks are never
-read, yet the nearest examples are exact. They vote by their similarity and are returned
-as evidence.
+Terms are all words of the labelled examples, and those word beginnings that stand out in
+toxic ones. A term weighs the more, the more it stands out. Each text is compared with the
+labelled examples through an inverted index in blocks: the largest weight of a term within a
+block bounds what the block can score, so blocks that cannot matter are never read, yet the
+nearest examples are exact. They vote by their similarity and are returned as evidence.
 
 Only a bounded number of labelled examples is used (``MOST_EXAMPLES``), of which near
-copies count once when terms are chosen; document frequencies are those of the whole corpus.
+copies count once when terms are weighed; document frequencies are those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +24,20 @@ from loanflow.llm.words import PUNCTUATION, Words, mix, split_words
 from loanflow.operators.components import staged
 from loanflow.session import work_dir
 
-#: Labelled rows that are learned from, and terms that are kept, at most.
-MOST_EXAMPLES, MOST_TERMS = 12_000, 2_000
-#: Bytes of the word beginnings that count as terms besides whole words.
+#: Labelled rows that are learned from, at most.
+MOST_EXAMPLES = 12_000
+#: Bytes of the word beginnings that can be terms besides whole words.
 BEGINNINGS = (4, 5, 6)
-#: How many standard errors a term must stand out by, and the fewest toxic examples with it.
+#: How many standard errors a beginning must stand out by, and the fewest toxic examples with it.
 STANDS_OUT, LEAST = 6.0, 4
 #: Examples of one label are near copies if so many of their smallest word hashes are the same.
 ALIKE = 8
-#: Nearest examples that vote, and examples in a block of the index.
-NEIGHBOURS, BLOCK = 15, 64
+#: Nearest examples that vote, examples in a block of the index, and blocks that are read first.
+NEIGHBOURS, BLOCK, FIRST_BLOCKS = 15, 64, 4
 
 
 def text_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Row within the slab and term hash of every word and word beginning."""
+    """Row within the slab and term hash of every word, then of every word beginning."""
     rows = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     all_rows, terms = [rows], [words.hashes]
     folded = words.data + np.uint8(32) * ((words.data >= 65) & (words.data <= 90))
@@ -52,61 +53,77 @@ def text_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(all_rows), np.concatenate(terms)
 
 
-def _vectors(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text the places in ``terms`` that it has, and how often."""
+def _vectors(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slab of texts: where each text begins in the next two, places in ``terms``, and how often."""
     for words in split_words(texts, PUNCTUATION, lower=True):
         rows, found = text_terms(words)
-        place = np.minimum(np.searchsorted(terms, found), len(terms) - 1) if len(terms) else np.zeros(0, np.int64)
-        known = terms[place] == found if len(terms) else np.zeros(0, bool)
-        keys, counts = np.unique(rows[: len(known)][known] * len(terms) + place[known], return_counts=True)
-        cuts = np.searchsorted(keys, np.arange(len(words.first)) * len(terms))
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            yield keys[low:high] % max(len(terms), 1), counts[low:high]
+        if len(terms):
+            place = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
+            known = terms[place] == found
+            rows, place = rows[known], place[known]
+        else:
+            rows = place = np.zeros(0, np.int64)
+        size = max(len(terms), 1)
+        keys, counts = np.unique(rows * size + place, return_counts=True)
+        yield np.searchsorted(keys, np.arange(len(words.first)) * size), keys % size, counts
+
+
+def _spans(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All positions of the spans, one span after the other."""
+    sizes = stops - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class BlockMaxIndex:
-    """Unit vectors of examples, ordered so that like ones share a block, with each term's largest weight per block."""
-
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        self.n_blocks = -(-len(vectors) // BLOCK)
-        example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
-        term = np.concatenate([v[0] for v in vectors]) if vectors else np.zeros(0, np.int64)
-        weight = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0)
-        # The postings of a block lie together, ordered by term.
-        order = np.lexsort((example, term, example // BLOCK))
-        self.term, self.example, self.weight = term[order], example[order], weight[order]
-        self.first = np.searchsorted(self.example // BLOCK, np.arange(self.n_blocks + 1))
-        self.largest = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.largest, (term, example // BLOCK), weight)
+    """Postings of example vectors by term and block of examples, with the largest weight of each term in each block."""
+
+    def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int):
+        order = np.lexsort((example, term))
+        self.example, self.weight, term = example[order].astype(np.int32), weight[order], term[order]
+        self.n_examples = int(example.max()) + 1 if len(example) else 0
+        block = self.example // BLOCK
+        new = np.ones(len(term), bool)
+        new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+        starts = np.flatnonzero(new)
+        self.begin, self.block = np.append(starts, len(term)), block[starts]
+        self.largest = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
+        self.first = np.searchsorted(term[starts], np.arange(n_terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine above 0 (ties: the earlier ones), and their cosines."""
-        bounds = weights @ self.largest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        examples, scores = np.zeros(0, np.int64), np.zeros(0)
-        asked = np.zeros(len(self.largest))
-        asked[terms] = weights
-        for block in order:
-            if bounds[block] <= 0 or len(scores) == k and bounds[block] < scores[-1] - 1e-12:
-                break
-            if len(scores) == k and bounds[block] < scores[-1] + 1e-13 and block * BLOCK > examples[-1]:
-                continue  # at best ties with the last of the k, which comes earlier
-            part = slice(self.first[block], self.first[block + 1])
-            own = np.bincount(self.example[part] - block * BLOCK, self.weight[part] * asked[self.term[part]], BLOCK)
-            hits = np.flatnonzero(own > 0)
-            examples, scores = np.append(examples, hits + block * BLOCK), np.append(scores, own[hits])
-            best = np.lexsort((examples, -scores.round(12)))[:k]
-            examples, scores = examples[best], scores[best]
-        return examples, scores
-
-
-def _weigh(places: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts)) * idf[places]
+        parts = _spans(self.first[terms], self.first[terms + 1])
+        asked = np.repeat(weights, self.first[terms + 1] - self.first[terms])
+        bounds = np.bincount(self.block[parts], self.largest[parts] * asked, -(-self.n_examples // BLOCK))
+        scores = np.zeros(self.n_examples)
+
+        def read(blocks: np.ndarray) -> float:
+            """Score all examples of the blocks; returns the k-th best score so far."""
+            chosen = blocks[self.block[parts]]
+            part, begin = parts[chosen], self.begin
+            at = _spans(begin[part], begin[part + 1])
+            own = self.weight[at] * np.repeat(asked[chosen], begin[part + 1] - begin[part])
+            scores[:] += np.bincount(self.example[at], own, self.n_examples)
+            return np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+
+        seen = np.zeros(len(bounds), bool)
+        seen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        least = read(seen)
+        least = read(~seen & (bounds > 0) & (bounds >= least - 1e-12))
+        hits = np.flatnonzero((scores > 0) & (scores >= least - 1e-12))
+        best = hits[np.lexsort((hits, -scores[hits].round(12)))[:k]]
+        return best, scores[best]
+
+
+def _weigh(places: np.ndarray, counts: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    weights = (1 + np.log(counts)) * importance[places]
     return weights / (np.sqrt((weights ** 2).sum()) or 1.0)
 
 
-def _learn_terms(examples: DataFrame) -> np.ndarray:
-    """Sorted hashes of the terms that stand out in toxic examples. Near copies count once."""
+def _learn_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all terms, and by how many standard errors each stands out in toxic examples.
+
+    Near copies count once.
+    """
     def identify(batches):
         for batch in batches:
             keys = [mix(np.unique(words.hashes[a:b])[:ALIKE]).sum(dtype=np.uint64)
@@ -116,46 +133,55 @@ def _learn_terms(examples: DataFrame) -> np.ndarray:
                                              ["doc_id", "toxic", "lead"])
 
     single = (examples.mapInArrow(identify, "doc_id long, toxic int, lead long").groupBy("lead", "toxic")
-              .agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    own = examples.join(F.broadcast(single), "doc_id")  # at most MOST_EXAMPLES rows
-    totals = {r.toxic: r["count"] for r in own.groupBy("toxic").count().collect()}
+              .agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(1).alias("counted")))
+    own = examples.join(F.broadcast(single), "doc_id", "left").fillna(0, ["counted"])  # at most MOST_EXAMPLES rows
+    totals = {r.toxic: r.n for r in own.groupBy("toxic").agg(F.sum("counted").alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
 
     def count(batches):
         for batch in batches:
-            labels = batch.column(1).to_numpy()
+            labels, counted = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for words in split_words(batch.column(2), PUNCTUATION, lower=True):
                 rows, terms = text_terms(words)
+                whole = np.arange(len(rows)) < len(words.hashes)
                 order = np.lexsort((terms, rows))
-                rows, terms = rows[order], terms[order]
+                rows, terms, whole = rows[order], terms[order], whole[order]
                 new = np.ones(len(rows), bool)
                 new[1:] = (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1])
-                terms, place = np.unique(terms[new], return_inverse=True)
-                hits = np.bincount(place, labels[words.rows][rows[new]], len(terms)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(terms.view(np.int64)), pa.array(hits), pa.array(np.bincount(place, minlength=len(terms)))],
-                    ["term", "toxic", "n"])
-
-    share = F.col("n") / F.lit(toxic + clean)
-    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
-    by = (F.col("toxic") / F.lit(toxic) - (F.col("n") - F.col("toxic")) / F.lit(clean)) / error
-    found = (own.select("doc_id", "toxic", "text").mapInArrow(count, "term long, toxic long, n long").groupBy("term")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(F.col("toxic") >= LEAST)
-             .where(share < 1).withColumn("by", by).where(F.col("by") >= STANDS_OUT)
-             .orderBy(F.desc("by"), "term").limit(MOST_TERMS).select("term").toPandas())
-    return np.sort(found.term.to_numpy(np.int64).view(np.uint64))
+                rows, whole = rows[new], whole[new]
+                terms, first, place = np.unique(terms[new], return_index=True, return_inverse=True)
+                once = counted[words.rows][rows]
+                sums = [np.bincount(place, x, len(terms)).astype(np.int64) for x in (once * labels[words.rows][rows], once)]
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(whole[first]), *map(pa.array, sums)],
+                                                 ["term", "word", "toxic", "n"])
+
+    found = (own.select("toxic", "counted", "text").mapInArrow(count, "term long, word boolean, toxic long, n long")
+             .groupBy("term").agg(F.max("word").alias("word"), F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+             .where(F.col("word") | (F.col("toxic") >= LEAST)).toArrow())
+    terms, word, with_toxic, n = (found[c].to_numpy() for c in ("term", "word", "toxic", "n"))
+    share = n / (toxic + clean)
+    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    by = np.divide(with_toxic / toxic - (n - with_toxic) / clean, error, out=np.zeros(len(n)), where=error > 0)
+    kept = word | (by >= STANDS_OUT)
+    terms, by = terms[kept].view(np.uint64), by[kept]
+    order = np.argsort(terms)
+    return terms[order], by[order]
 
 
 def _document_frequency(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
     def count(batches):
-        seen, total = np.zeros(len(terms) + 1, np.int64), 0
+        terms = shared.value
+        seen = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            for places, _ in _vectors(batch.column(1), terms):
-                seen[places] += 1
+            for _, places, _ in _vectors(batch.column(1), terms):
+                seen += np.bincount(places, minlength=len(seen))
             seen[-1] += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["place", "n"])
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["place", "n"])
 
     found = docs.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     seen = np.zeros(len(terms) + 1, np.int64)
@@ -169,9 +195,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
 
     ``labels`` has doc_id and toxic (0 or 1) of the examples to learn from. Returns for each
     row doc_id, score, predicted (1 if score >= threshold), evidence (doc_ids of the nearest
-    examples). Only the text makes a score. A null, empty or wordless text, and one without
-    any telling term, gets the share of toxic examples among those that have none either;
-    without examples of both kinds every score is 0. Rows without a doc_id and repeated rows
+    examples). Only the text makes a score. A null, empty or wordless text, and one that has no word
+    in common with any example, gets the share of toxic examples among those without words; without examples of both kinds every score is 0. Rows without a doc_id and repeated rows
     are scored too; labels that are null or whose doc_id is missing are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -180,37 +205,55 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples))
     examples = staged(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text"),
                       work_dir(docs.sparkSession, "toxicity"), "examples")
-    terms = _learn_terms(examples)
+    terms, by = _learn_terms(examples)
     frequency, total = _document_frequency(docs, terms)
-    idf = np.log((1 + total) / (1 + frequency)) + 1
+    importance = (np.log((1 + total) / (1 + frequency)) + 1) * (1 + np.maximum(by, 0) ** 2)
+    known = docs.sparkSession.sparkContext.broadcast(terms)
 
     def represent(batches):
         for batch in batches:
-            vectors = list(_vectors(batch.column(2), terms))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([v[0].tolist() for v in vectors], pa.list_(pa.int64())),
-                 pa.array([v[1].tolist() for v in vectors], pa.list_(pa.int64()))], ["doc_id", "toxic", "places", "counts"])
-
-    rows = examples.mapInArrow(represent, "doc_id long, toxic int, places array<long>, counts array<long>").collect()
-    rows.sort(key=lambda r: (list(r.places), r.doc_id))  # at most most_examples rows of telling terms only
-    told, silent = [r for r in rows if r.places], [r.toxic for r in rows if not r.places]
-    vectors = [(np.array(r.places), _weigh(np.array(r.places), np.array(r.counts), idf)) for r in told]
-    ids, toxic = np.array([r.doc_id for r in told], np.int64), np.array([r.toxic for r in told], float)
-    prior = sum(r.toxic for r in rows) / max(len(rows), 1)
-    base = (sum(silent) + prior) / (len(silent) + 1) if len(terms) else prior
-    shared = docs.sparkSession.sparkContext.broadcast((terms, idf, BlockMaxIndex(vectors, len(terms)), ids, toxic))
+            row = 0
+            for cuts, places, counts in _vectors(batch.column(2), known.value):
+                part = batch.slice(row, len(cuts) - 1)
+                row += len(part)
+                lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x, pa.int32())) for x in (places, counts)]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *lists], ["doc_id", "toxic", "places", "counts"])
+
+    # The words of at most most_examples texts.
+    rows = examples.mapInArrow(represent, "doc_id long, toxic int, places array<int>, counts array<int>").toArrow().combine_chunks()
+    labels = rows["toxic"].to_numpy()
+    prior = float(labels.mean()) if len(labels) else 0.0
+    sizes = pc.list_value_length(rows["places"]).to_numpy()
+    silent = labels[sizes == 0]
+    base = (silent.sum() + prior) / (len(silent) + 1) if len(terms) else prior
+    places, counts = (pc.list_flatten(rows[c]).to_numpy() for c in ("places", "counts"))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    weights = (1 + np.log(counts)) * importance[places]
+    weights /= np.sqrt(np.bincount(owner, weights ** 2, len(sizes)))[owner]
+    # Examples with the same weightiest term share a block.
+    leading = np.full(len(sizes), -1)
+    by_weight = np.argsort(weights, kind="stable")
+    leading[owner[by_weight]] = places[by_weight]
+    order = np.lexsort((rows["doc_id"].to_numpy(), leading))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    index = BlockMaxIndex(rank[owner], places, weights, len(terms))
+    shared = docs.sparkSession.sparkContext.broadcast((importance, index, rows["doc_id"].to_numpy()[order], labels[order]))
 
     def score(batches):
-        terms, idf, index, ids, toxic = shared.value
+        terms, (importance, index, ids, toxic) = known.value, shared.value
         for batch in batches:
             scores, evidence = [], []
-            for places, counts in _vectors(batch.column(1), terms):
-                near, votes = (index.nearest(places, _weigh(places, counts, idf), NEIGHBOURS) if len(places)
-                               else (np.zeros(0, np.int64), np.zeros(0)))
-                votes = votes ** 2
-                weight = 0.25 if len(near) else 1.0
-                scores.append(float((votes @ toxic[near] + weight * base) / (votes.sum() + weight)))
-                evidence.append(ids[near].tolist())
+            for cuts, places, counts in _vectors(batch.column(1), terms):
+                for low, high in zip(cuts[:-1], cuts[1:]):
+                    near, votes = np.zeros(0, np.int64), np.zeros(0)
+                    if high > low:
+                        own = places[low:high]
+                        near, votes = index.nearest(own, _weigh(own, counts[low:high], importance), NEIGHBOURS)
+                    votes = votes ** 2
+                    weight = 0.25 if len(near) else 1.0
+                    scores.append(float((votes @ toxic[near] + weight * base) / (votes.sum() + weight)))
+                    evidence.append(ids[near].tolist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array([int(x >= threshold) for x in scores], pa.int32()),
                  pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "predicted", "evidence"])

@@ -15,7 +15,8 @@ def test_block_max_index_is_exact():
     dense = np.zeros((500, 40))
     for row, (places, weights) in zip(dense, vectors):
         row[places] = weights
-    index = BlockMaxIndex(vectors, 40)
+    index = BlockMaxIndex(np.repeat(np.arange(500), [len(v[0]) for v in vectors]), np.concatenate([v[0] for v in vectors]),
+                          np.concatenate([v[1] for v in vectors]), 40)
     for places, weights in vectors[:60]:
         near, scores = index.nearest(places, weights, 15)
         exact = np.sort(dense[:, places] @ weights)[::-1][:15]
@@ -57,3 +58,25 @@ def test_texts_with_common_words_all_count(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     found = score_toxicity(docs, docs.where("doc_id < 160").select("doc_id", "toxic")).where("doc_id >= 160").collect()
     assert all(r.predicted == (r.doc_id % 4 == 0) for r in found) and len(found) == 40
+
+
+def test_scores_equal_brute_force(spark):
+    """Every word counts: scores are computed again from dense vectors of all words. The texts are made up."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(80)]  # too short to have word beginnings
+    rows = [(i, " ".join(rng.choices(words[:60] if i % 3 else words[20:], k=rng.randrange(1, 40))), int(i % 3 == 0)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r for r in score_toxicity(docs, docs.where("doc_id < 180").select("doc_id", "toxic")).collect()}
+    counts = np.array([[text.split().count(w) for w in words] for _, text, _ in rows])
+    has, toxic = counts > 0, np.array([r[2] for r in rows])
+    _, single = np.unique([f"{sorted(set(t.split()))}{y}" for _, t, y in rows[:180]], return_index=True)
+    a, b = has[single][toxic[single] == 1], has[single][toxic[single] == 0]
+    share = has[single].mean(0)
+    stands_out = (a.mean(0) - b.mean(0)) / np.sqrt(share * (1 - share) * (1 / len(a) + 1 / len(b)))
+    vectors = np.where(has, 1 + np.log(np.maximum(counts, 1)), 0) * (np.log(241 / (1 + has.sum(0))) + 1) * (1 + np.maximum(stands_out, 0) ** 2)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for i, own in enumerate(vectors @ vectors[:180].T):
+        near = np.argsort(-own, kind="stable")[:15]
+        votes = own[near] ** 2
+        base = toxic[:180].mean()
+        assert abs(found[i].score - (votes @ toxic[near] + 0.25 * base) / (votes.sum() + 0.25)) < 1e-6
