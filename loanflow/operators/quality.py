@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.columns import half_up_fraction
@@ -42,6 +42,13 @@ def problematic_ids(df: DataFrame, flags: str, id_col: str) -> DataFrame:
     return df.filter(any_failed(flags)).select(id_col).distinct()
 
 
+def ranked_failures(counts: dict[str, Column]) -> Column:
+    """Array of (issue_type, failure_count) for rules that fail, most failures first, then by name."""
+    pairs = F.array(*[F.struct((-n).alias("n"), F.lit(rule).alias("issue_type")) for rule, n in counts.items()])
+    return F.transform(F.sort_array(F.filter(pairs, lambda c: c["n"] < 0)), lambda c: F.struct(
+        c["issue_type"].alias("issue_type"), (-c["n"]).alias("failure_count")))
+
+
 def quality_report(df: DataFrame, flags: str = "data_quality_flags", id_col: str = "application_id",
                    rules: Sequence[str] = APPLICATION_RULES,
                    ids_field: str = "problematic_application_ids") -> DataFrame:
@@ -60,10 +67,7 @@ def quality_report(df: DataFrame, flags: str = "data_quality_flags", id_col: str
         F.sort_array(F.collect_list(F.when(F.col("_flagged"), F.struct("id")))).alias("_ids"),
         *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_n{i}") for i in range(len(rules))])
     rows, problematic = F.col("rows"), F.col("problematic")
-    counts = F.array(*[F.struct((-F.col(f"_n{i}")).alias("n"), F.lit(r).alias("issue_type"))
-                       for i, r in enumerate(rules)])
-    failures = F.transform(F.sort_array(F.filter(counts, lambda c: c["n"] < 0)), lambda c: F.struct(
-        c["issue_type"].alias("issue_type"), (-c["n"]).alias("failure_count")))
+    failures = ranked_failures({r: F.col(f"_n{i}") for i, r in enumerate(rules)})
     return whole.select(
         F.struct(rows.alias("total_records_processed"), problematic.alias("total_problematic_records"),
                  half_up_fraction(rows - problematic, rows, 2, scale=100).alias("overall_health_percentage"))
