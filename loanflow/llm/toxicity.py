@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,15 +80,26 @@ class BlockMaxIndex:
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int):
         order = np.lexsort((example, term))
-        self.example, self.weight, term = example[order].astype(np.int32), weight[order], term[order]
-        self.n_examples = int(example.max()) + 1 if len(example) else 0
+        small = np.min_scalar_type(int(example.max()) if len(example) else 0)
+        self.__setstate__((example[order].astype(small), weight[order].astype(np.float32),
+                           np.searchsorted(term[order], np.arange(n_terms + 1)).astype(np.int32)))
+
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Only the postings travel to the tasks; blocks are found again there."""
+        return self.example, self.weight, self.postings
+
+    def __setstate__(self, state: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+        self.example, self.weight, self.postings = state
+        self.n_examples = int(self.example.max()) + 1 if len(self.example) else 0
         block = self.example // BLOCK
-        new = np.ones(len(term), bool)
-        new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
-        starts = np.flatnonzero(new)
-        self.begin, self.block = np.append(starts, len(term)), block[starts]
+        new = np.zeros(len(block) + 1, bool)
+        new[self.postings] = True
+        new[1:-1] |= block[1:] != block[:-1]
+        self.begin = np.flatnonzero(new)
+        starts = self.begin[:-1]
+        self.block = block[starts]
         self.largest = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
-        self.first = np.searchsorted(term[starts], np.arange(n_terms + 1))
+        self.first = np.searchsorted(self.begin, self.postings)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine above 0 (ties: the earlier ones), and their cosines."""
@@ -170,11 +182,9 @@ def _learn_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return terms[order], by[order]
 
 
-def _document_frequency(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
-
+def _document_frequency(docs: DataFrame, known: Broadcast) -> tuple[np.ndarray, int]:
     def count(batches):
-        terms = shared.value
+        terms = known.value
         seen = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for _, places, _ in _vectors(batch.column(1), terms):
@@ -184,7 +194,7 @@ def _document_frequency(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray,
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["place", "n"])
 
     found = docs.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(len(terms) + 1, np.int64)
+    seen = np.zeros(len(known.value) + 1, np.int64)
     seen[found["place"].to_numpy()] = found["n"].to_numpy()
     return seen[:-1], int(seen[-1])
 
@@ -206,9 +216,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
     examples = staged(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text"),
                       work_dir(docs.sparkSession, "toxicity"), "examples")
     terms, by = _learn_terms(examples)
-    frequency, total = _document_frequency(docs, terms)
-    importance = (np.log((1 + total) / (1 + frequency)) + 1) * (1 + np.maximum(by, 0) ** 2)
     known = docs.sparkSession.sparkContext.broadcast(terms)
+    frequency, total = _document_frequency(docs, known)
+    importance = ((np.log((1 + total) / (1 + frequency)) + 1) * (1 + np.maximum(by, 0) ** 2)).astype(np.float32)
 
     def represent(batches):
         for batch in batches:
