@@ -24,16 +24,22 @@ _LOG = "batch bigint, bucket int, folder string, buckets int, columns string"
 
 
 class BucketTable:
-    """The table below ``root`` as it stands when this object is made; ``batch`` is the last one applied, or None."""
+    """The table below ``root`` as it stands when this object is made; ``batch`` is the last one applied, or None.
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = BUCKETS):
+    With ``upto``, the table is as it stood after that batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = BUCKETS, upto: int | None = None):
         self.spark, self.root, self.key, self.buckets = spark, root, key, buckets
         self.batch: int | None = None
         self.folders: dict[int, str | None] = {}
         self.schema: StructType | None = None
         if is_complete(spark, join_path(root, "log")):
             log = spark.read.schema(_LOG).parquet(join_path(root, "log"))
+            log = log if upto is None else log.filter(F.col("batch") <= upto)
             rows = log.groupBy("bucket").agg(F.max_by(F.struct(*log.columns), "batch").alias("last")).select("last.*").collect()
+            if not rows:
+                return
             newest = max(rows, key=lambda r: r.batch)
             self.batch, self.buckets = newest.batch, newest.buckets
             self.schema = StructType.fromJson(json.loads(newest.columns))

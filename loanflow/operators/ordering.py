@@ -56,15 +56,22 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, per_key_name: st
     return left.join(right, same, "left").drop("_left_key", "_left_share", "_right_share", per_key_name)
 
 
-def not_first_per_key(df: DataFrame, key: str, order: str = "row_seq",
-                      out: str = "_not_first", copies: bool = True) -> DataFrame:
+def not_first_per_key(df: DataFrame, key: str, order: str = "row_seq", out: str = "_not_first",
+                      copies: bool = True, place: Column | None = None) -> DataFrame:
     """Mark every row that is not the first of its key in ``order``.
 
     Null keys form one group. With ``copies`` (identical rows may share an
     order value) exactly one copy of the first row counts as first; pass
-    ``copies=False`` when the order value is unique per row.
-    Returns ``df`` plus the boolean column ``out`` (and the copy rank).
+    ``copies=False`` when the order value is unique per row. ``place`` tells
+    copies apart where rows come straight from files (``sources.tables.file_row``);
+    without it they are numbered, which shuffles all columns once more.
+    Returns ``df`` plus the boolean column ``out`` (and helper columns).
     """
+    if copies and place is not None:
+        at = F.when(F.col(order).isNotNull(), F.struct(F.col(order).alias("order"), F.col("_place").alias("place")))
+        placed = df.withColumn("_place", place)
+        firsts = placed.groupBy(F.col(key).alias("_k")).agg(F.min(at).alias("_first"))
+        return join_per_key(placed, firsts, key, "_k", order).withColumn(out, at > F.col("_first")).drop("_first", "_place")
     tagged = with_copy_rank(df, order) if copies else df
     firsts = (tagged.groupBy(F.col(key).alias("_k"))
               .agg(F.min(F.col(order)).alias("_first")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.columns import (
@@ -119,11 +119,14 @@ def build_portfolio(cleaned: DataFrame, validated_lms: DataFrame, as_of: dt.date
 
 
 def loan_portfolio(apps: DataFrame, updates: DataFrame, as_of: dt.datetime,
-                   order: str = "row_seq", copies: bool = True) -> DataFrame:
-    """The full chain from raw feeds: validate both, enrich, join."""
-    validated = validate_applications(apps, order=order, copies=copies)
+                   order: str = "row_seq", copies: bool = True, place: Column | None = None) -> DataFrame:
+    """The full chain from raw feeds: validate both, enrich, join.
+
+    ``copies`` and ``place`` are those of ``not_first_per_key``, for both feeds.
+    """
+    validated = validate_applications(apps, order=order, copies=copies, place=place)
     cleaned = cleaned_applications(validated, as_of)
-    lms = validate_lms(updates, apps, order=order, copies=copies)
+    lms = validate_lms(updates, apps, order=order, copies=copies, place=place)
     return build_portfolio(cleaned, lms, as_of, order=order)
 
 
@@ -137,7 +140,7 @@ def unflagged_portfolio(apps: DataFrame, updates: DataFrame, as_of: dt.datetime)
 
 
 def portfolio_as_of(apps: DataFrame, updates: DataFrame, t: dt.datetime,
-                    order: str = "row_seq") -> DataFrame:
+                    order: str = "row_seq", place: Column | None = None) -> DataFrame:
     """The portfolio as it stood at instant ``t``, from the records known then.
 
     Rows recorded after ``t`` (and updates with no record time) are left out
@@ -147,4 +150,4 @@ def portfolio_as_of(apps: DataFrame, updates: DataFrame, t: dt.datetime,
     ts = instant_literal(t)
     kept_apps = apps.filter(F.col("updated_at") <= ts)
     kept_updates = updates.filter(F.col("updated_at") <= ts)
-    return loan_portfolio(kept_apps, kept_updates, t, order=order)
+    return loan_portfolio(kept_apps, kept_updates, t, order=order, place=place)

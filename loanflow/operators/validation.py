@@ -7,7 +7,7 @@ every servicing update. Both keep every input column and row, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.columns import (
@@ -46,15 +46,17 @@ def application_rules(id_duplicate: str = "_not_first") -> list:
     ]
 
 
-def validate_applications(apps: DataFrame, order: str = "row_seq", copies: bool = True) -> DataFrame:
+def validate_applications(apps: DataFrame, order: str = "row_seq", copies: bool = True,
+                          place: Column | None = None) -> DataFrame:
     """Flag each application row; ``order`` is the delivery-position column.
 
     The repeated-id rule spares the first row of each id in delivery order
     (null ids are one group, ids compare as exact text). It is computed with a
     per-id minimum joined back, so a hot id does not land in a single task.
+    ``copies`` and ``place`` are those of ``not_first_per_key``.
     """
     cols = apps.columns
-    marked = not_first_per_key(apps, "application_id", order=order, copies=copies)
+    marked = not_first_per_key(apps, "application_id", order=order, copies=copies, place=place)
     return marked.select(*cols, pack_flags(application_rules()).alias("data_quality_flags"))
 
 
@@ -71,7 +73,7 @@ def application_lookup(apps: DataFrame, order: str = "row_seq") -> DataFrame:
 
 
 def validate_lms(updates: DataFrame, apps: DataFrame, order: str = "row_seq",
-                 date_column: str = "disbursement_date", copies: bool = True) -> DataFrame:
+                 date_column: str = "disbursement_date", copies: bool = True, place: Column | None = None) -> DataFrame:
     """Flag each servicing update against the application feed.
 
     * ``duplicate_loan_id``: not the first update of its loan id in delivery
@@ -82,11 +84,12 @@ def validate_lms(updates: DataFrame, apps: DataFrame, order: str = "row_seq",
       linked application's last delivered row; nulls never flag.
 
     The disbursement date text becomes a DATE (strict ISO, else null).
-    ``copies`` says whether identical rows may share an order value.
+    ``copies`` says whether identical rows may share an order value, and ``place``
+    tells such copies apart, as in ``not_first_per_key``.
     """
     cols = updates.columns
     parsed = updates.withColumn(date_column, strict_iso_date(F.col(date_column)))
-    marked = not_first_per_key(parsed, "loan_id", order=order, out="_dup_loan", copies=copies)
+    marked = not_first_per_key(parsed, "loan_id", order=order, out="_dup_loan", copies=copies, place=place)
     lookup = application_lookup(apps, order=order)
     joined = join_per_key(marked, lookup, "application_id", "_app_key", order)
     balance = nan_to_null(F.col("current_balance_eur"))

@@ -89,16 +89,24 @@ def quality_outputs(lines: DataFrame, as_of: dt.datetime, folder: str | None = N
     }
 
 
-def portfolio_from_folders(spark: SparkSession, applications: str, lms_updates: str, as_of: dt.datetime) -> DataFrame:
-    """The loan portfolio from two folders of CSV export files, one per feed.
+def portfolio_from_folders(spark: SparkSession, applications: str, lms_updates: str, target: str,
+                           as_of: dt.datetime) -> DataFrame:
+    """Write the loan portfolio of two folders of CSV export files, one per feed, and return it.
 
     Rows keep their ``file_name`` and ``line_no``, which also give the delivery order.
-    Lines with more fields than their header are left out; ``rejected_lines`` lists them.
+    Lines with more fields than their header are left out and written to ``rejected_lines``.
+    Both outputs are published together below ``target``, as those of ``run_quality_job``.
     """
     lines = read_export_folder(spark, applications, "applications").unionByName(
         read_export_folder(spark, lms_updates, "lms_updates"))
-    portfolio = _flagged_outputs(lines, as_of)[2]
-    return portfolio.drop("file_name_lms", "line_no_lms", _POSITION, f"{_POSITION}_lms")
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    folder = join_path(target, run)
+    lines = staged(lines, join_path(folder, "staged"), "lines")
+    portfolio = _flagged_outputs(lines, as_of, join_path(folder, "staged"))[2]
+    written = staged(portfolio.drop("file_name_lms", "line_no_lms", _POSITION, f"{_POSITION}_lms"), folder, "loan_portfolio")
+    write_parquet(rejected_lines(lines), join_path(folder, "rejected_lines"))
+    _publish(spark, target, run)
+    return written
 
 
 def run_quality_job(spark: SparkSession, lines: DataFrame, target: str, as_of: dt.datetime) -> DataFrame:

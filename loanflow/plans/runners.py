@@ -38,7 +38,7 @@ from loanflow.plans.partner_terms import partner_quality_contract as _partner_co
 from loanflow.session import work_dir
 from loanflow.sources.feed_csv import file_audit, parse_feed, rejected_lines
 from loanflow.sources.sinks import publish_table, read_csv, read_json_document, write_csv, write_json_document
-from loanflow.sources.tables import read_applications, read_feed_lines, read_installers, read_servicing, read_table
+from loanflow.sources.tables import file_row, read_applications, read_feed_lines, read_installers, read_servicing, read_table
 
 # Instant at which portfolio reports are evaluated unless a caller passes one:
 # the first instant after the last month covered by the feeds.
@@ -57,11 +57,11 @@ def _updates(spark, base):
 
 
 def _validated(spark, base):
-    return _validate_apps(_apps(spark, base))
+    return _validate_apps(_apps(spark, base), place=file_row())
 
 
 def _portfolio(spark, base, as_of):
-    return pf.loan_portfolio(_apps(spark, base), _updates(spark, base), as_of)
+    return pf.loan_portfolio(_apps(spark, base), _updates(spark, base), as_of, place=file_row())
 
 
 def _unflagged(spark, base, as_of):
@@ -75,7 +75,7 @@ def validate_applications(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_lms(spark: SparkSession, base: str) -> DataFrame:
-    return _validate_lms(_updates(spark, base), _apps(spark, base))
+    return _validate_lms(_updates(spark, base), _apps(spark, base), place=file_row())
 
 
 def cleaned_applications(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
@@ -87,7 +87,7 @@ def loan_portfolio(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_A
 
 
 def portfolio_as_of(spark: SparkSession, base: str, t: dt.datetime = HISTORY_AS_OF) -> DataFrame:
-    return pf.portfolio_as_of(_apps(spark, base), _updates(spark, base), t)
+    return pf.portfolio_as_of(_apps(spark, base), _updates(spark, base), t, place=file_row())
 
 
 def latest_lms_update(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,8 @@ every job that reads only part of a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 APPLICATION_COLUMNS = (
     "row_seq", "application_id", "customer_email", "installer_partner_id", "installation_type",
@@ -36,6 +37,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def file_row() -> Column:
+    """A 64-bit hash of where a row lies on disk, which tells identical rows apart.
+
+    It works on a table as read here, also after filters and new columns, but not
+    after a join, an explode or a shuffle.
+    """
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def read_applications(spark: SparkSession, base: str) -> DataFrame:
     """The origination feed: one row per delivered application record."""
     return read_table(spark, base, "loan_applications").select(*APPLICATION_COLUMNS)

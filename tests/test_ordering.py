@@ -3,6 +3,9 @@
 from pyspark.sql import functions as F
 
 from loanflow.operators.ordering import join_per_key, with_previous, with_running
+from loanflow.operators.validation import validate_applications
+from loanflow.sources.tables import file_row, read_applications
+from tests.helpers import app_rows, assert_same_rows
 
 
 def test_rows_without_a_key_are_spread_and_still_match(spark):
@@ -48,3 +51,16 @@ def test_watchlist_needs_no_join(spark, sf0001, capsys):
     from loanflow.plans import runners
     runners.risk_watchlist(spark, sf0001).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_copies_are_told_apart_by_their_place_on_disk(spark, tmp_path):
+    rows = app_rows(spark, [dict(row_seq=n, application_id=i) for n, i in
+                            [(1, "A"), (1, "A"), (2, "A"), (3, None), (3, None), (4, "B"), (5, "C"), (5, "C"), (5, "C")]])
+    for _ in range(2):  # copies within a file and in different files
+        rows.repartition(3).write.mode("append").parquet(str(tmp_path / "loan_applications.parquet"))
+    stored = read_applications(spark, str(tmp_path))
+    placed = validate_applications(stored, place=file_row())
+    assert_same_rows(placed.toPandas(), validate_applications(stored).toPandas())
+    assert "hashpartitioning(row_seq" not in placed._jdf.queryExecution().toString()
+    firsts = placed.filter("data_quality_flags not like '%id_duplicate%'").select("row_seq").collect()
+    assert sorted(r.row_seq for r in firsts) == [1, 3, 4, 5]
