@@ -33,8 +33,10 @@ BEGINNINGS = (4, 5, 6)
 STANDS_OUT, LEAST = 6.0, 4
 #: Examples of one label are near copies if so many of their smallest word hashes are the same.
 ALIKE = 8
-#: Nearest examples that vote, examples in a block of the index, and blocks that are read first.
-NEIGHBOURS, BLOCK, FIRST_BLOCKS = 15, 64, 4
+#: Nearest examples that vote, and examples in a block of the index.
+NEIGHBOURS, BLOCK = 15, 64
+#: A term is common if more than one in so many examples has it.
+COMMON = 12
 
 
 def text_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +78,10 @@ def _spans(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Postings of example vectors by term and block of examples, with the largest weight of each term in each block."""
+    """Postings of example vectors by term, and for common terms the largest weight within each block of examples.
+
+    The postings of a common term are spread out, one cell per example, so that whole blocks can be skipped or added.
+    """
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int):
         order = np.lexsort((example, term))
@@ -90,38 +95,40 @@ class BlockMaxIndex:
 
     def __setstate__(self, state: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         self.example, self.weight, self.postings = state
-        self.n_examples = int(self.example.max()) + 1 if len(self.example) else 0
-        block = self.example // BLOCK
-        new = np.zeros(len(block) + 1, bool)
-        new[self.postings] = True
-        new[1:-1] |= block[1:] != block[:-1]
-        self.begin = np.flatnonzero(new)
-        starts = self.begin[:-1]
-        self.block = block[starts]
-        self.largest = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
-        self.first = np.searchsorted(self.begin, self.postings)
+        n_examples = int(self.example.max()) + 1 if len(self.example) else 0
+        self.n_blocks = -(-n_examples // BLOCK)
+        self.lengths = np.diff(self.postings)
+        common = np.flatnonzero(self.lengths > n_examples // COMMON)
+        self.row = np.full(len(self.lengths), -1)
+        self.row[common] = np.arange(len(common))
+        self.spread = np.zeros((len(common), self.n_blocks * BLOCK), np.float32)
+        at = _spans(self.postings[common], self.postings[common + 1])
+        self.spread[np.repeat(np.arange(len(common)), self.lengths[common]), self.example[at]] = self.weight[at]
+        self.blocks = self.spread.reshape(len(common), self.n_blocks, BLOCK)
+        self.largest = self.blocks.max(2)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine above 0 (ties: the earlier ones), and their cosines."""
-        parts = _spans(self.first[terms], self.first[terms + 1])
-        asked = np.repeat(weights, self.first[terms + 1] - self.first[terms])
-        bounds = np.bincount(self.block[parts], self.largest[parts] * asked, -(-self.n_examples // BLOCK))
-        scores = np.zeros(self.n_examples)
-
-        def read(blocks: np.ndarray) -> float:
-            """Score all examples of the blocks; returns the k-th best score so far."""
-            chosen = blocks[self.block[parts]]
-            part, begin = parts[chosen], self.begin
-            at = _spans(begin[part], begin[part + 1])
-            own = self.weight[at] * np.repeat(asked[chosen], begin[part + 1] - begin[part])
-            scores[:] += np.bincount(self.example[at], own, self.n_examples)
+        rows = self.row[terms]
+        rare, common = terms[rows < 0], rows[rows >= 0]
+        at = _spans(self.postings[rare], self.postings[rare + 1])
+        own = self.weight[at] * np.repeat(weights[rows < 0], self.lengths[rare])
+        scores = np.bincount(self.example[at], own, self.n_blocks * BLOCK).astype(np.float64)
+        asked = weights[rows >= 0]
+
+        def kth() -> float:
             return np.partition(scores, -k)[-k] if len(scores) > k else 0.0
 
-        seen = np.zeros(len(bounds), bool)
-        seen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        least = read(seen)
-        least = read(~seen & (bounds > 0) & (bounds >= least - 1e-12))
-        hits = np.flatnonzero((scores > 0) & (scores >= least - 1e-12))
+        # Common terms can only matter in blocks whose bound reaches the k-th best score so far.
+        bounds = scores.reshape(-1, BLOCK).max(1) + asked @ self.largest[common]
+        live = np.flatnonzero(bounds >= kth() - 1e-6)
+        if len(live) < self.n_blocks / 4:
+            scores.reshape(-1, BLOCK)[live] += np.einsum("t,tbe->be", asked, self.blocks[common[:, None], live])
+        else:
+            added = np.empty(len(scores))
+            for row, weight in zip(common, asked):
+                scores += np.multiply(self.spread[row], weight, out=added)
+        hits = np.flatnonzero((scores > 0) & (scores >= kth() - 1e-12))
         best = hits[np.lexsort((hits, -scores[hits].round(12)))[:k]]
         return best, scores[best]
 

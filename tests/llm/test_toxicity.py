@@ -17,6 +17,7 @@ def test_block_max_index_is_exact():
         row[places] = weights
     index = BlockMaxIndex(np.repeat(np.arange(500), [len(v[0]) for v in vectors]), np.concatenate([v[0] for v in vectors]),
                           np.concatenate([v[1] for v in vectors]), 40)
+    assert 0 < (index.row < 0).sum() < 40  # both rare and common terms
     for places, weights in vectors[:60]:
         near, scores = index.nearest(places, weights, 15)
         exact = np.sort(dense[:, places] @ weights)[::-1][:15]
