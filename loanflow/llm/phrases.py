@@ -42,7 +42,8 @@ def _slabs(batches):
     """Of each run of texts: its words, their rows, their ids, and whether each goes on into the next."""
     for batch in batches:
         offsets, data = text_buffers(batch.column(0))
-        languages = span_hashes(BYTE_VALUES[data], offsets[:-1], offsets[1:], BYTE_MULTIPLIER)
+        # Mixed once more, as a word may be the name of a language: "de" in es is not "es" in de.
+        languages = mix(~span_hashes(BYTE_VALUES[data], offsets[:-1], offsets[1:], BYTE_MULTIPLIER))
         for words in split_words(batch.column(1), PIECE_ENDS + b" \t", lower=True):
             rows = np.repeat(np.arange(words.rows.start, words.rows.stop), np.diff(words.first))
             ids = mix(words.hashes ^ languages[rows])

@@ -55,3 +55,9 @@ def test_no_phrases(spark):
     docs = spark.createDataFrame([("en", "a b c")], "lang string, text string")
     assert mine_phrases(docs).count() == 0
     assert mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_words_that_are_also_names_of_languages(spark):
+    rows = [("es", "de la casa. en la casa. es")] * 4 + [("de", "es war so. en de war so")] * 5 + [("en", "de en es. la casa en")] * 3
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(tuple(r) for r in mine_phrases(docs, 50, 4, 3, 80).collect()) == plain_phrases(rows, 50, 4, 3, 80)
