@@ -23,9 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.llm.bitmaps import bitmap, contains
 from loanflow.llm.words import mix, sequence_hashes, split_words, windows
 from loanflow.operators.components import connected_components, staged
 from loanflow.session import work_dir
@@ -34,8 +36,6 @@ from loanflow.session import work_dir
 SHARED = 3
 #: A shingle that is an anchor of more documents than this comes late in the order.
 COMMON = 8
-#: The most shingles moved to the end of the order; it bounds what is broadcast (8 bytes each).
-MOST_COMMON = 1 << 18
 #: Anchor groups up to this size are compared pair by pair, larger ones through their first document.
 SMALL_GROUP = 16
 #: Shingles of one region that one task takes (8 bytes each, some copies).
@@ -60,10 +60,10 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield whole[row: row + 1] if count else whole[:0]
 
 
-def anchors_of(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The first shingles of a set, rare before common ones, that any linked set must meet."""
-    if len(common) and len(shingles):
-        late = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+def anchors_of(shingles: np.ndarray, percent: int, common: np.ndarray | None) -> np.ndarray:
+    """The first shingles of a set, rare before common ones (a bitmap), that any linked set must meet."""
+    if common is not None:
+        late = contains(common, shingles)
         shingles = np.concatenate([shingles[~late], shingles[late]])
     overlap = -(-percent * len(shingles) // 100)
     return shingles[: len(shingles) - overlap + SHARED]
@@ -75,9 +75,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
 
 
-def _described(docs: DataFrame, length: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per row: doc_id, n_shingles, two keys of the set, anchors."""
+def _described(docs: DataFrame, length: int, percent: int, shared: Broadcast | None = None) -> DataFrame:
+    """Per row: doc_id, n_shingles, two keys of the set, anchors. ``shared`` holds the common shingles, if known."""
     def describe(batches):
+        common = shared and shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
@@ -94,6 +95,12 @@ def _described(docs: DataFrame, length: int, percent: int, common: np.ndarray) -
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, other_key long, anchors array<long>")
 
 
+def _common_anchors(described: DataFrame) -> np.ndarray:
+    """All anchors of more than ``COMMON`` documents, as a bitmap. A rare one found in it too comes late, which loses no link."""
+    return bitmap(described.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+                  .where(F.col("count") > COMMON).select("anchor"))
+
+
 def _ties(described: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents that tie regions together."""
     rows = described.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("anchors").alias("anchor"))
@@ -256,11 +263,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     folder = work_dir(docs.sparkSession, "jaccard-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = staged(_described(docs, shingle_words, percent, np.zeros(0, np.uint64)), folder, "described")
-    common = (described.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
-              .where(F.col("count") > COMMON).orderBy(F.desc("count"), "anchor").limit(MOST_COMMON)
-              .select("anchor").toPandas().anchor.to_numpy(np.int64).view(np.uint64))
-    ties = _ties(_described(docs, shingle_words, percent, np.sort(common)), percent)
+    described = staged(_described(docs, shingle_words, percent), folder, "described")
+    common = docs.sparkSession.sparkContext.broadcast(_common_anchors(described))
+    ties = _ties(_described(docs, shingle_words, percent, common), percent)
     regions = staged(connected_components(ties), folder, "regions").toDF("doc_id", "region")
 
     # Equal sets are one point of the space: only the first document of each class is joined.

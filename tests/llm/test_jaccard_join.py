@@ -2,8 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from loanflow.llm.jaccard_join import near_duplicates
+from loanflow.llm.bitmaps import contains
+from loanflow.llm.jaccard_join import _common_anchors, near_duplicates
 
 
 def brute_force(rows, length=5):
@@ -65,3 +67,11 @@ def test_odd_tables(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (2, None)]
     found = near_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, found), key=str) == [(2, 0, 2), (4, 2, 4), (4, 2, 4), (None, 2, None), (None, 2, None)]
+
+
+def test_every_common_anchor_is_known(spark):
+    """300,000 anchors of nine documents each are too many for a short list; those of eight documents stay rare."""
+    nine = spark.range(9).select(F.sequence(F.lit(1), F.lit(300_000)).cast("array<long>").alias("anchors"))
+    eight = spark.range(8).select(F.sequence(F.lit(300_001), F.lit(300_100)).cast("array<long>").alias("anchors"))
+    late = contains(_common_anchors(nine.unionByName(eight)), np.arange(1, 300_101, dtype=np.uint64))
+    assert late[:300_000].all() and not late[300_000:].any()
