@@ -58,3 +58,10 @@ def test_delivered_emails_match_all_pairs(spark, sf001):
     rows = [tuple(r) for r in apps.select("customer_email", "postal_code").collect()]
     want = plain_corrections(rows)
     assert sorted(tuple(r) for r in email_corrections(apps).collect()) == want and want
+
+
+def test_remainders_are_shuffled(spark, tmp_path, capsys):
+    """A small file of e-mails becomes very many remainders, too many to send to every task."""
+    app_rows(spark, [dict(customer_email="anna@example.org"), dict(customer_email="anna@example,org")]).write.parquet(str(tmp_path / "apps"))
+    email_corrections(spark.read.parquet(str(tmp_path / "apps"))).explain()
+    assert re.search(r"SortMergeJoin \[postal_code#\d+, rest#\d+L\]", capsys.readouterr().out)
