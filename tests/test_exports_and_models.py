@@ -98,6 +98,22 @@ def test_segments_tell_unlike_installers_apart(spark):
     assert len(small) == len(large) == 1 and small != large
 
 
+def test_segments_read_the_scorecard_once(spark):
+    """Made-up profiles that are counted whenever they are computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = [(f"P{i}", 10 * i, i, 0.5, 0.1, 1e4 * i, 0.2) for i in range(12)]
+    card = spark.createDataFrame(rows, "installer_partner_id string, applications long, loans long, approval_rate double, "
+                                       "flagged_share double, funded_amount double, delinquency_rate double")
+    assert installer_segments(card.mapInPandas(count, card.schema), k=2).count() == 12
+    assert computed.value == 12
+
+
 def test_expectations_count_rows_that_pass(spark):
     nan = float("nan")
     apps = app_rows(spark, [dict(application_id="APP0000000001"), dict(application_id=None, credit_score=nan),
