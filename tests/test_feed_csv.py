@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from loanflow.sources import feed_csv
 from loanflow.sources.feed_csv import file_audit, parse_feed, read_export_folder, rejected_lines, split_fields
+from loanflow.streaming.jobs import ingest_export_files
 
 HEADER = ("application_id,customer_email,installer_partner_id,installation_type,system_size_kwp,loan_amount_eur,"
           "loan_term_months,application_date,credit_score,annual_income_eur,postal_code,status")
@@ -86,3 +88,19 @@ def test_folder_of_files_numbers_lines_across_blocks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted((r.file_name, r.line_no, r.line) for r in got) == sorted(
         (name, i, line) for name, lines in files.items() for i, line in enumerate(lines, start=1))
+
+
+def test_ingested_lines_are_split_once_for_all_outputs(spark, tmp_path, monkeypatch):
+    lines = lines_frame(spark, [("applications", "a.csv", [HEADER, "APP1,a@b.de,INST_3,solar_pv,1,2,3.0,2024-01-01,4,5,6,approved", "1" + "," * 12]),
+                                ("lms_updates", "l.csv", ["days_past_due,loan_id", "3,LN1"])])
+    lines.write.parquet(f"{tmp_path}/in")
+    calls = []
+    monkeypatch.setattr(feed_csv, "split_fields", lambda text: calls.append(text) or split_fields(text))
+    query = ingest_export_files(spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert len(calls) == 1
+    read = lambda kind: spark.read.parquet(f"{tmp_path}/out/{kind}/*")
+    assert [(r.application_id, r.loan_term_months) for r in read("applications").collect()] == [("APP1", 3)]
+    assert [(r.loan_id, r.days_past_due, r.payment_status) for r in read("lms_updates").collect()] == [("LN1", 3.0, None)]
+    assert read("rejected").count() == 1 and read("audit").count() == 2
