@@ -116,21 +116,32 @@ class BlockMaxIndex:
         scores = np.bincount(self.example[at], own, self.n_blocks * BLOCK).astype(np.float64)
         asked = weights[rows >= 0]
 
-        def kth() -> float:
-            return np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-
-        # Common terms can only matter in blocks whose bound reaches the k-th best score so far.
+        # Common terms can only matter in blocks whose bound reaches what k examples have so far.
         bounds = scores.reshape(-1, BLOCK).max(1) + asked @ self.largest[common]
-        live = np.flatnonzero(bounds >= kth() - 1e-6)
+        live = np.flatnonzero(bounds >= _reached(scores, k) - 1e-6)
         if len(live) < self.n_blocks / 4:
             scores.reshape(-1, BLOCK)[live] += np.einsum("t,tbe->be", asked, self.blocks[common[:, None], live])
+            hits = np.flatnonzero((scores > 0) & (scores >= _reached(scores, k) - 1e-12))
+            scores = scores[hits]
         else:
-            added = np.empty(len(scores))
-            for row, weight in zip(common, asked):
-                scores += np.multiply(self.spread[row], weight, out=added)
-        hits = np.flatnonzero((scores > 0) & (scores >= kth() - 1e-12))
-        best = hits[np.lexsort((hits, -scores[hits].round(12)))[:k]]
-        return best, scores[best]
+            # Single precision is fast and finds all that can be among the nearest; only those are scored exactly.
+            rough, added = np.zeros((2, len(scores)), np.float32)
+            for row, weight in zip(common, asked.astype(np.float32)):
+                rough += np.multiply(self.spread[row], weight, out=added)
+            rough += scores
+            slack = 3e-7 * (len(common) + 3)  # over twice the rounding error of such a sum of at most 1
+            hits = np.flatnonzero((rough > 0) & (rough >= _reached(rough, k) - slack))
+            if len(hits) > k:
+                hits = hits[rough[hits] >= np.partition(rough[hits], -k)[-k] - slack]
+            scores = scores[hits] + asked @ self.spread[common[:, None], hits]
+        best = np.lexsort((hits, -scores.round(12)))[:k]
+        return hits[best], scores[best]
+
+
+def _reached(scores: np.ndarray, k: int) -> float:
+    """A score that at least k examples reach: the k-th largest of the blocks' best, or 0 if there are not so many blocks."""
+    best = scores.reshape(-1, BLOCK).max(1)
+    return float(np.partition(best, -k)[-k]) if len(best) >= k else 0.0
 
 
 def _weigh(places: np.ndarray, counts: np.ndarray, importance: np.ndarray) -> np.ndarray:

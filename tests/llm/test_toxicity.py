@@ -24,6 +24,21 @@ def test_block_max_index_is_exact():
         assert np.allclose(scores, exact[exact > 0]) and len(set(near)) == len(near)
 
 
+def test_nearest_of_many_blocks_are_exact():
+    """With more blocks than neighbours asked for; every fifth example has a copy."""
+    rng = np.random.default_rng(5)
+    dense = rng.random((2000, 60)) * (rng.random((2000, 60)) < 0.4)
+    dense[1::5] = dense[::5]
+    dense = (dense / np.linalg.norm(dense, axis=1, keepdims=True)).astype(np.float32)
+    example, term = np.nonzero(dense)
+    index = BlockMaxIndex(example, term, dense[example, term], 60)
+    for own in dense[:40].astype(np.float64):
+        terms = np.flatnonzero(own)
+        near, scores = index.nearest(terms, own[terms], 15)
+        exact = (dense.astype(np.float64) @ own).round(12)
+        assert near.tolist() == np.lexsort((np.arange(2000), -exact))[:15].tolist() and np.allclose(scores, exact[near], atol=1e-11)
+
+
 def test_held_out_texts_and_odd_rows(spark):
     """Made-up texts; 'zorg...' and 'blimf' stand for insults."""
     rng = random.Random(6)
