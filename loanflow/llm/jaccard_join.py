@@ -6,7 +6,8 @@ apart, so the join has two levels:
 1. *Regions.* Two sets with Jaccard similarity s or more share at least ``SHARED`` of
    their first (1 - s) * n + ``SHARED`` shingles in any common order. Shingles that many
    documents share come last in that order, so a passage that recurs in unrelated texts
-   ties nothing together. Documents tied by such anchors form a region; documents of
+   ties nothing together. That takes two counts, as those that move up in place of common
+   ones may be common too. Documents tied by such anchors form a region; documents of
    different regions cannot be linked.
 2. *Pivots.* Inside a region a pivot gathers its cell, the documents within the link
    distance r = 1 - s. By the triangle inequality a cell can only link to documents
@@ -69,6 +70,12 @@ def anchors_of(shingles: np.ndarray, percent: int, common: np.ndarray | None) ->
     return shingles[: len(shingles) - overlap + SHARED]
 
 
+def next_anchors(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The shingles behind the first anchors of a set, two for each anchor that is common and will make room."""
+    anchors = anchors_of(shingles, percent, None)
+    return shingles[len(anchors):][: 2 * int(contains(common, anchors).sum())]
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
     values = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
@@ -95,12 +102,30 @@ def _described(docs: DataFrame, length: int, percent: int, shared: Broadcast | N
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, other_key long, anchors array<long>")
 
 
+def _next_anchors(docs: DataFrame, length: int, percent: int, shared: Broadcast) -> DataFrame:
+    """``next_anchors`` of every row that has any, as the column anchors."""
+    def follow(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                found = [next_anchors(x, percent, shared.value) for x in shingle_sets(batch.column(0).slice(start, 2000), length)]
+                yield pa.RecordBatch.from_arrays([_lists([x for x in found if len(x)])], ["anchors"])
+
+    return docs.select("text").mapInArrow(follow, "anchors array<long>")
+
+
 def _common_anchors(described: DataFrame) -> np.ndarray:
     """All anchors of more than ``COMMON`` documents, as a bitmap. A rare one found in it too comes late, which loses no link."""
     return bitmap(described.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
                   .where(F.col("count") > COMMON).select("anchor"))
 
 
+def _common_shingles(docs: DataFrame, described: DataFrame, length: int, percent: int) -> Broadcast:
+    """A bitmap of the shingles that come last in the order: common anchors, and common ones among those that replace them."""
+    context = docs.sparkSession.sparkContext
+    first = _common_anchors(described)
+    return context.broadcast(first | _common_anchors(_next_anchors(docs, length, percent, context.broadcast(first))))
+
+
 def _ties(described: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents that tie regions together."""
     rows = described.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("anchors").alias("anchor"))
@@ -264,7 +289,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     folder = work_dir(docs.sparkSession, "jaccard-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = staged(_described(docs, shingle_words, percent), folder, "described")
-    common = docs.sparkSession.sparkContext.broadcast(_common_anchors(described))
+    common = _common_shingles(docs, described, shingle_words, percent)
     ties = _ties(_described(docs, shingle_words, percent, common), percent)
     regions = staged(connected_components(ties), folder, "regions").toDF("doc_id", "region")
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanflow.llm.bitmaps import contains
-from loanflow.llm.jaccard_join import _common_anchors, near_duplicates
+from loanflow.llm.jaccard_join import _common_anchors, _common_shingles, _described, _ties, near_duplicates
 
 
 def brute_force(rows, length=5):
@@ -75,3 +75,12 @@ def test_every_common_anchor_is_known(spark):
     eight = spark.range(8).select(F.sequence(F.lit(300_001), F.lit(300_100)).cast("array<long>").alias("anchors"))
     late = contains(_common_anchors(nine.unionByName(eight)), np.arange(1, 300_101, dtype=np.uint64))
     assert late[:300_000].all() and not late[300_000:].any()
+
+
+def test_a_passage_in_unrelated_texts_ties_none_of_them(spark):
+    """Made-up texts of 40 words of their own around 20 shared ones."""
+    passage = " ".join(f"shared{i}" for i in range(20))
+    own = lambda doc, start: " ".join(f"w{doc}x{i}" for i in range(start, start + 20))
+    docs = spark.createDataFrame([(d, f"{own(d, 0)} {passage} {own(d, 20)}") for d in range(60)], "doc_id long, text string")
+    common = _common_shingles(docs, _described(docs, 5, 80), 5, 80)
+    assert _ties(_described(docs, 5, 80, common), 80).isEmpty()
